@@ -29,18 +29,28 @@ def _regex_literal(text: Column) -> Column:
     return F.regexp_replace(text, _REGEX_SPECIALS, r"\\$1")
 
 
-def split_tokens(line: Column, delimiter: Column) -> Column:
-    """Split a record on a (possibly multi-character) delimiter, honouring quotes.
+def token_pattern(delimiter: Column) -> Column:
+    """Regular expression matching one delimiter-led token of a record.
 
-    A token wholly enclosed in double quotes may contain the delimiter; the
-    quotes stay on the token here and are removed by :func:`unquote`.  The
-    pattern is built per row from the row's delimiter; Spark keeps the last
-    compiled pattern, and rows of one file share a delimiter.
+    A token wholly enclosed in double quotes may contain the delimiter (a
+    doubled quote inside stands for one); any other token runs to the next
+    delimiter.  Built once per file from the file's (possibly
+    multi-character) delimiter.
     """
     d = _regex_literal(delimiter)
-    pattern = F.concat(
+    return F.concat(
         F.lit("(?s)(?:"), d, F.lit(r')("(?:[^"]|"")*"(?='), d, F.lit(r"|$)|(?:(?!"), d, F.lit(r").)*)"),
     )
+
+
+def split_tokens(line: Column, delimiter: Column, pattern: Column | None = None) -> Column:
+    """Split a record into raw tokens (quotes kept; see :func:`unquote`).
+
+    ``pattern`` is the file's :func:`token_pattern`; Spark keeps the last
+    compiled pattern, and the lines of one file share it.
+    """
+    if pattern is None:
+        pattern = token_pattern(delimiter)
     return F.regexp_extract_all(F.concat(delimiter, line), pattern, F.lit(1))
 
 
@@ -51,9 +61,9 @@ def unquote(token: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def tokenize(line: Column, delimiter: Column) -> Column:
+def tokenize(line: Column, delimiter: Column, pattern: Column | None = None) -> Column:
     """array<string> of a record's tokens after quote handling (empty tokens NULL)."""
-    return F.transform(split_tokens(line, delimiter), unquote)
+    return F.transform(split_tokens(line, delimiter, pattern), unquote)
 
 
 def to_integral(token: Column, spark_type: str) -> Column:

@@ -24,8 +24,10 @@ DEFAULT_DELIMITER = "|"
 
 
 def file_layouts(landed_files: DataFrame) -> DataFrame:
-    """Per-file separator and header flag (the only listing columns a scan needs)."""
-    return landed_files.select("file_id", "delimiter", "has_header")
+    """Per-file separator, header flag and token pattern (built once per file)."""
+    return landed_files.select(
+        "file_id", "delimiter", "has_header", parsing.token_pattern(F.col("delimiter")).alias("pattern")
+    )
 
 
 def lines_with_layout(text_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
@@ -41,6 +43,7 @@ def lines_with_layout(text_lines: DataFrame, landed_files: DataFrame) -> DataFra
         parsing.strip_carriage_return(F.col("line")).alias("line"),
         F.coalesce(F.col("delimiter"), F.lit(DEFAULT_DELIMITER)).alias("delimiter"),
         F.coalesce(F.col("has_header"), F.lit(False)).alias("has_header"),
+        F.coalesce(F.col("pattern"), parsing.token_pattern(F.lit(DEFAULT_DELIMITER))).alias("pattern"),
     )
 
 
@@ -60,7 +63,8 @@ def conversion(declared: str, mode: str) -> tuple[str, str]:
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("tokens", parsing.tokenize(F.col("line"), F.col("delimiter")))
+    pattern = F.col("pattern") if "pattern" in lines.columns else None
+    return lines.withColumn("tokens", parsing.tokenize(F.col("line"), F.col("delimiter"), pattern))
 
 
 def token_columns(fields: Sequence[str] = FEED_FIELDS) -> list[Column]:
@@ -126,7 +130,10 @@ def scan_with_forced_header(
     kept = (
         lines.join(bounded_broadcast(first), "file_id")
         .where(F.col("line_no") != F.col("first_line"))
-        .select("file_id", "line_no", "line", F.lit(delimiter).alias("delimiter"))
+        .select(
+            "file_id", "line_no", "line", F.lit(delimiter).alias("delimiter"),
+            parsing.token_pattern(F.lit(delimiter)).alias("pattern"),
+        )
     )
     return text_records(kept)
 
