@@ -16,7 +16,7 @@ DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 ISO_MICROS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
 
-_QUOTED_TOKEN = r'^"(?:[^"]|"")*"$'
+_QUOTED_TOKEN = r'^"[^"]*(?:""[^"]*)*"\z'
 _REGEX_SPECIALS = r"([\\^$.|?*+()\[\]{}])"
 
 
@@ -29,18 +29,35 @@ def _regex_literal(text: Column) -> Column:
     return F.regexp_replace(text, _REGEX_SPECIALS, r"\\$1")
 
 
+def _class_literal(ch: Column) -> Column:
+    return F.regexp_replace(ch, r"([\\\]\[^&-])", r"\\$1")
+
+
 def token_pattern(delimiter: Column) -> Column:
     """Regular expression matching one delimiter-led token of a record.
 
     A token wholly enclosed in double quotes may contain the delimiter (a
     doubled quote inside stands for one); any other token runs to the next
     delimiter.  Built once per file from the file's (possibly
-    multi-character) delimiter.
+    multi-character) delimiter.  Both alternatives are written in unrolled
+    form (character classes, with a group repeated only at a doubled quote or
+    a partial delimiter), so matching never recurses per character and very
+    long values are safe.
     """
     d = _regex_literal(delimiter)
-    return F.concat(
-        F.lit("(?s)(?:"), d, F.lit(r')("(?:[^"]|"")*"(?='), d, F.lit(r"|$)|(?:(?!"), d, F.lit(r").)*)"),
+    first = F.substring(delimiter, 1, 1)
+    first_cls = _class_literal(first)
+    rest = _regex_literal(F.substring(delimiter, 2, 1 << 20))
+    plain = F.when(
+        F.length(delimiter) == 1, F.concat(F.lit("[^"), first_cls, F.lit("]*"))
+    ).otherwise(
+        F.concat(
+            F.lit("[^"), first_cls, F.lit("]*(?:"), _regex_literal(first), F.lit("(?!"), rest,
+            F.lit(")[^"), first_cls, F.lit("]*)*"),
+        )
     )
+    quoted = F.concat(F.lit(r'"[^"]*(?:""[^"]*)*"(?='), d, F.lit(r"|\z)"))
+    return F.concat(F.lit("(?s)(?:"), d, F.lit(")("), quoted, F.lit("|"), plain, F.lit(")"))
 
 
 def split_tokens(line: Column, delimiter: Column, pattern: Column | None = None) -> Column:

@@ -33,3 +33,23 @@ def merge_latest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert where, per key and column, the latest non-NULL incoming value wins."""
     L = landing(spark, tables_dir)
     return merge.merge_latest(L.account_master, ordered_changes(L), UPDATE_KEY, FILE_ORDER).select(*FEED_FIELDS)
+
+
+def replay_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backfill the delimited change files one per step; audit rows and keys after each step."""
+    from stowage.operators.ordering import number_rows
+    from stowage.session import Workspace
+    from stowage.sinks import replay, tables
+
+    L = landing(spark, tables_dir)
+    ws = Workspace(spark, "replay_change_files")
+    files = with_file_order(L.text_lines.select("file_id").distinct(), L.landed_files)
+    steps_path = ws.dir("steps")
+    number_rows(files, ["_listed", "file_date", "landed_at", "file_id"], replay.STEP).write.parquet(steps_path)
+    steps = spark.read.parquet(steps_path)
+    log_table = ws.table("change_log")
+    replay.commit_steps(spark, ordered_changes(L), steps, log_table)
+    log = spark.table(log_table)
+    table = ws.table("accounts")
+    tables.create_from(replay.replayed_table(L.account_master, log, UPDATE_KEY, FILE_ORDER), table)
+    return replay.replay_audit(L.account_master, log, steps, UPDATE_KEY)
