@@ -10,6 +10,7 @@ the opt-in mapping in which every name keeps its SQL meaning.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -64,6 +65,33 @@ NATIVE_TYPES = {
 MODES = {"reference": REFERENCE_TYPES, "native": NATIVE_TYPES}
 
 
+_SIMPLE = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "smallint": T.ShortType(), "tinyint": T.ByteType(),
+    "double": T.DoubleType(), "float": T.FloatType(), "string": T.StringType(), "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(), "date": T.DateType(),
+}
+
+
+def data_type(name: str) -> T.DataType:
+    """DataType for a simple SQL type name (no session needed)."""
+    name = name.strip().lower()
+    if name in _SIMPLE:
+        return _SIMPLE[name]
+    m = re.fullmatch(r"decimal\((\d+),\s*(\d+)\)", name)
+    if m:
+        return T.DecimalType(int(m.group(1)), int(m.group(2)))
+    return T._parse_datatype_string(name)
+
+
+def struct_of(columns: str) -> T.StructType:
+    """StructType from ``name type, ...`` with simple types (no session needed)."""
+    fields = []
+    for part in columns.split(","):
+        name, typ = part.strip().split(None, 1)
+        fields.append(T.StructField(name, data_type(typ), True))
+    return T.StructType(fields)
+
+
 def spark_type_for(declared: str, mode: str = "reference") -> str:
     """Spark SQL type name for one declared type name (matched after lower-casing)."""
     name = (declared or "").strip().lower()
@@ -79,7 +107,7 @@ def spark_type_for(declared: str, mode: str = "reference") -> str:
 def declared_schema(fields: Iterable[tuple[str, str]], mode: str = "reference") -> T.StructType:
     """StructType for an ordered list of (name, declared type); every field nullable."""
     return T.StructType(
-        [T.StructField(n, T._parse_datatype_string(spark_type_for(t, mode)), True) for n, t in fields]
+        [T.StructField(n, data_type(spark_type_for(t, mode)), True) for n, t in fields]
     )
 
 

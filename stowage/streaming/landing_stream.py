@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stowage.functions.types import struct_of
 from stowage.sinks.tables import create_table, overwrite_partitions, table_exists
 from stowage.session import bounded_broadcast
 
 BATCH = "_batch"
 PATH_KEY = "_path_key"
 
-LISTING_SCHEMA = T.StructType.fromDDL(
+LISTING_SCHEMA = struct_of(
     "file_id bigint, feed string, path string, fmt string, delimiter string, has_header boolean, "
     "file_date date, landed_at timestamp"
 )
@@ -70,7 +71,7 @@ class LandingStream:
             schema = T.StructType([*self.output_schema.fields, T.StructField(BATCH, T.LongType(), True)])
             create_table(self.spark, self.output_table, schema, [BATCH])
         if not table_exists(self.spark, self.ledger_table):
-            ledger = T.StructType.fromDDL(f"{PATH_KEY} string, file_id bigint, {BATCH} bigint")
+            ledger = struct_of(f"{PATH_KEY} string, file_id bigint, {BATCH} bigint")
             create_table(self.spark, self.ledger_table, ledger, [BATCH])
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
