@@ -79,8 +79,17 @@ def unquote(token: Column) -> Column:
 
 
 def tokenize(line: Column, delimiter: Column, pattern: Column | None = None) -> Column:
-    """array<string> of a record's tokens after quote handling (empty tokens NULL)."""
-    return F.transform(split_tokens(line, delimiter, pattern), unquote)
+    """array<string> of a record's raw tokens; bind a field with :func:`field_token`.
+
+    The array has one element per token after quote handling (a quoted
+    delimiter does not split), so its size is the record's token count.
+    """
+    return split_tokens(line, delimiter, pattern)
+
+
+def field_token(tokens: Column, position: int) -> Column:
+    """Token at a 0-based position with quotes removed; missing or empty -> NULL."""
+    return unquote(F.get(tokens, position))
 
 
 def to_integral(token: Column, spark_type: str) -> Column:
@@ -151,3 +160,14 @@ def convert(token: Column, spark_type: str) -> Column:
     if t == "boolean":
         return to_boolean(token)
     return token.cast("string")
+
+
+def with_computed(df, name: str, expr: Column):
+    """Add an expensive column that is computed exactly once per row.
+
+    Catalyst substitutes a projected expression into filters pushed below the
+    projection and into collapsed projections, so a costly expression used by
+    several later columns could run several times per row.  Producing it from
+    a generator (one-element ``inline``) is a boundary neither rule crosses.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))

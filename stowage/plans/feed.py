@@ -33,6 +33,21 @@ def change_rows(L: Landing) -> DataFrame:
     return typed_changes(L).select(*FEED_FIELDS)
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the run's shared folder and read it back.
+
+    Used where a parsed change set feeds several joins: each later scan reads
+    compact columns instead of re-parsing text, and the lineage is cut, so a
+    lost executor recomputes from the staged files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def staged_change_rows(L: Landing, ws: Workspace) -> DataFrame:
+    return staged(change_rows(L), ws.dir("typed_changes"))
+
+
 def json_changes(spark: SparkSession, L: Landing) -> DataFrame:
     return json_lines.scan_json_by_example(spark, L.json_lines)
 

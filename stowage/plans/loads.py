@@ -17,6 +17,8 @@ from stowage.plans.feed import (
     change_rows,
     json_changes,
     landing,
+    staged,
+    staged_change_rows,
     stored_table,
 )
 from stowage.plans.runs import run_clock, run_with_variable
@@ -130,7 +132,7 @@ def ingest_delimited_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     L = landing(spark, tables_dir)
     ws = Workspace(spark, "ingest_delimited_upsert")
     table = stored_table(spark, L, ws, "accounts")
-    upsert.upsert(spark, table, change_rows(L), UPDATE_KEY, ws.dir("upserts"))
+    upsert.upsert(spark, table, staged_change_rows(L, ws), UPDATE_KEY, ws.dir("upserts"))
     return spark.table(table)
 
 
@@ -139,7 +141,8 @@ def ingest_json_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     L = landing(spark, tables_dir)
     ws = Workspace(spark, "ingest_json_upsert")
     table = stored_table(spark, L, ws, "accounts")
-    upsert.upsert(spark, table, json_changes(spark, L), UPDATE_KEY, ws.dir("upserts"))
+    changes = staged(json_changes(spark, L).drop("file_id", "line_no"), ws.dir("json_changes"))
+    upsert.upsert(spark, table, changes, UPDATE_KEY, ws.dir("upserts"))
     return spark.table(table)
 
 
@@ -148,7 +151,7 @@ def ingest_partitioned_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     L = landing(spark, tables_dir)
     ws = Workspace(spark, "ingest_partitioned_upsert")
     table = stored_table(spark, L, ws, "accounts", PARTITIONS)
-    upsert.upsert(spark, table, change_rows(L), UPDATE_KEY, ws.dir("upserts"))
+    upsert.upsert(spark, table, staged_change_rows(L, ws), UPDATE_KEY, ws.dir("upserts"))
     return spark.table(table).select(*FEED_FIELDS)
 
 
@@ -157,7 +160,8 @@ def ingest_json_partitioned_upsert(spark: SparkSession, tables_dir: str) -> Data
     L = landing(spark, tables_dir)
     ws = Workspace(spark, "ingest_json_partitioned_upsert")
     table = stored_table(spark, L, ws, "accounts", PARTITIONS)
-    upsert.upsert(spark, table, json_changes(spark, L), UPDATE_KEY, ws.dir("upserts"))
+    changes = staged(json_changes(spark, L).drop("file_id", "line_no"), ws.dir("json_changes"))
+    upsert.upsert(spark, table, changes, UPDATE_KEY, ws.dir("upserts"))
     return spark.table(table).select(*FEED_FIELDS)
 
 
@@ -165,8 +169,8 @@ def ingest_stamped_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stamp change rows with the run date, then merge into a table partitioned by load_day."""
     L = landing(spark, tables_dir)
     run_time, env = run_clock(L.load_runs, 1)
-    incoming = stamp(change_rows(L), resolve_stamps([["load_day", "D{yyyyMMdd}"]], run_time, env))
     ws = Workspace(spark, "ingest_stamped_upsert")
+    incoming = stamp(staged_change_rows(L, ws), resolve_stamps([["load_day", "D{yyyyMMdd}"]], run_time, env))
     table = ws.table("accounts")
     stored = stamp(L.account_master, [("load_day", "20231231")])
     tables.create_from(stored, table, ["load_day"])
@@ -180,8 +184,19 @@ def resume_partitioned_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     ws = Workspace(spark, "resume_partitioned_upsert")
     table = stored_table(spark, L, ws, "accounts", PARTITIONS)
     journal = ws.dir("upserts")
-    upsert.upsert(spark, table, change_rows(L), UPDATE_KEY, journal, run_id="load-1", until=upsert.WRITTEN)
+    changes = staged_change_rows(L, ws)
+    upsert.upsert(spark, table, changes, UPDATE_KEY, journal, run_id="load-1", until=upsert.WRITTEN)
     # The restart passes the same run id: staged rows are reused, nothing is merged twice.
-    upsert.upsert(spark, table, change_rows(L), UPDATE_KEY, journal, run_id="load-1")
-    upsert.upsert(spark, table, change_rows(L), UPDATE_KEY, journal, run_id="load-1")
+    upsert.upsert(spark, table, changes, UPDATE_KEY, journal, run_id="load-1")
+    upsert.upsert(spark, table, changes, UPDATE_KEY, journal, run_id="load-1")
     return spark.table(table).select(*FEED_FIELDS)
+
+
+# DuckDB statements stating these results independently (tables as views).
+STORED_ROWS_SQL = "SELECT * FROM account_master"
+
+STORED_ROWS_NESTED_PARTITIONS_SQL = """
+SELECT acct_id, branch, tier, risk, balance, rate, score, flags, holder, opened, updated, active,
+       status, NULLIF(region, '') AS region
+FROM account_master
+"""

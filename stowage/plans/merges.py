@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from stowage.functions.types import FEED_FIELDS
 from stowage.operators import merge
-from stowage.plans.feed import FILE_ORDER, UPDATE_KEY, change_rows, landing, typed_changes, with_file_order
+from stowage.plans.feed import FILE_ORDER, UPDATE_KEY, landing, staged, staged_change_rows, typed_changes, with_file_order
+from stowage.session import Workspace
 
 
 def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored and incoming rows paired on acct_id, both sides' key, balance, status, region."""
     L = landing(spark, tables_dir)
-    pairs = merge.pair_by_key(L.account_master, change_rows(L), UPDATE_KEY)
+    changes = staged_change_rows(L, Workspace(spark, "join_full_outer"))
+    pairs = merge.pair_by_key(L.account_master, changes, UPDATE_KEY)
     cols = ["acct_id", "balance", "status", "region"]
     return pairs.select(*[F.col(p + c) for c in cols for p in ("t_", "s_")])
 
@@ -21,7 +23,8 @@ def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell-wise upsert of the change rows into the stored rows."""
     L = landing(spark, tables_dir)
-    return merge.merge_coalesce(L.account_master, change_rows(L), UPDATE_KEY)
+    changes = staged_change_rows(L, Workspace(spark, "merge_coalesce"))
+    return merge.merge_coalesce(L.account_master, changes, UPDATE_KEY)
 
 
 def ordered_changes(L) -> DataFrame:
@@ -32,7 +35,8 @@ def ordered_changes(L) -> DataFrame:
 def merge_latest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert where, per key and column, the latest non-NULL incoming value wins."""
     L = landing(spark, tables_dir)
-    return merge.merge_latest(L.account_master, ordered_changes(L), UPDATE_KEY, FILE_ORDER).select(*FEED_FIELDS)
+    changes = staged(ordered_changes(L), Workspace(spark, "merge_latest_wins").dir("ordered_changes"))
+    return merge.merge_latest(L.account_master, changes, UPDATE_KEY, FILE_ORDER).select(*FEED_FIELDS)
 
 
 def replay_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,26 @@ def stamp_env(spark: SparkSession, tables_dir: str) -> DataFrame:
     L = landing(spark, tables_dir)
     run_time, env = run_with_variable(L.load_runs, "REGION")
     return stamp(L.account_master, resolve_stamps([["origin", "E{REGION}"]], run_time, env))
+
+
+# DuckDB statements stating these results independently (tables as views).
+PARTITIONS_LAST_SQL = """
+SELECT acct_id, branch, tier, risk, balance, rate, score, flags, holder, opened, updated, active, region, status
+FROM account_master
+"""
+
+LITERAL_STAMP_SQL = "SELECT *, 'daily' AS batch FROM account_master"
+
+RUN_DATE_STAMPS_SQL = """
+SELECT a.*, strftime(timezone('UTC', r.run_time), '%Y%m%d') AS load_day,
+       strftime(timezone('UTC', r.run_time), '%Y-%m-%d %H') AS load_hour
+FROM account_master a, (SELECT run_time FROM load_runs WHERE run_id = 1) r
+"""
+
+ENV_STAMP_SQL = """
+SELECT a.*, r.origin
+FROM account_master a,
+     (SELECT e.value AS origin
+      FROM (SELECT run_id, unnest(env) AS e FROM load_runs)
+      WHERE e.name = 'REGION' ORDER BY run_id LIMIT 1) r
+"""

@@ -64,12 +64,12 @@ def conversion(declared: str, mode: str) -> tuple[str, str]:
 
 def with_tokens(lines: DataFrame) -> DataFrame:
     pattern = F.col("pattern") if "pattern" in lines.columns else None
-    return lines.withColumn("tokens", parsing.tokenize(F.col("line"), F.col("delimiter"), pattern))
+    return parsing.with_computed(lines, "tokens", parsing.tokenize(F.col("line"), F.col("delimiter"), pattern))
 
 
 def token_columns(fields: Sequence[str] = FEED_FIELDS) -> list[Column]:
     """Tokens bound by position; missing tokens are NULL and extra tokens are dropped."""
-    return [F.get(F.col("tokens"), i).alias(name) for i, name in enumerate(fields)]
+    return [parsing.field_token(F.col("tokens"), i).alias(name) for i, name in enumerate(fields)]
 
 
 def typed_columns(

@@ -16,9 +16,27 @@ LANDING_TABLES = (
 )
 
 
+# Tables whose rows are parsed line by line (the expensive per-row work).
+LINE_TABLES = ("text_lines", "json_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is left alone; a table stored as
+    one small file would otherwise be parsed by a single task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landing table; Parquet keeps pruning and filter pushdown at the scan."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in LINE_TABLES else df
 
 
 class Landing:
