@@ -71,11 +71,17 @@ def split_tokens(line: Column, delimiter: Column, pattern: Column | None = None)
     return F.regexp_extract_all(F.concat(delimiter, line), pattern, F.lit(1))
 
 
-def unquote(token: Column) -> Column:
-    """Remove enclosing quotes (a doubled quote inside stands for one); empty -> NULL."""
-    inner = F.replace(F.substring(token, F.lit(2), F.length(token) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(token.rlike(_QUOTED_TOKEN), inner).otherwise(token)
-    return F.nullif(value, F.lit(""))
+def _raw(text: str) -> str:
+    """A Spark SQL raw string literal (backslashes kept as written)."""
+    if "'" in text:
+        raise ValueError("raw literals here never hold a single quote")
+    return f"r'{text}'"
+
+
+def unquote_sql(token: str) -> str:
+    """SQL: enclosing quotes removed (a doubled quote inside stands for one); empty -> NULL."""
+    inner = f"""replace(substring({token}, 2, length({token}) - 2), '""', '"')"""
+    return f"nullif(CASE WHEN {token} RLIKE {_raw(_QUOTED_TOKEN)} THEN {inner} ELSE {token} END, '')"
 
 
 def tokenize(line: Column, delimiter: Column, pattern: Column | None = None) -> Column:
@@ -87,79 +93,54 @@ def tokenize(line: Column, delimiter: Column, pattern: Column | None = None) ->
     return split_tokens(line, delimiter, pattern)
 
 
-def field_token(tokens: Column, position: int) -> Column:
-    """Token at a 0-based position with quotes removed; missing or empty -> NULL."""
-    return unquote(F.get(tokens, position))
-
-
-def to_integral(token: Column, spark_type: str) -> Column:
-    """Optional sign and digits in range of the type; anything else NULL."""
-    return F.when(token.rlike(INTEGER_TEXT), token.try_cast(spark_type))
-
-
-def to_fractional(token: Column, spark_type: str, allow_nan: bool = True) -> Column:
-    """Decimal or exponent notation (and NaN where allowed); thousands separators give NULL."""
-    ok = token.rlike(DECIMAL_TEXT)
-    if allow_nan:
-        ok = ok | (token == F.lit("NaN"))
-    return F.when(ok, token.try_cast(spark_type))
-
+def field_token(tokens: str, position: int) -> Column:
+    """Token at a 0-based position of the named token array, quotes removed; missing or empty -> NULL."""
+    return F.expr(unquote_sql(f"get(`{tokens}`, {position})"))
 
-def _utc_timestamp(text: Column, pattern: str) -> Column:
-    # The explicit offset makes the parse independent of the session time zone.
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
-
-def to_timestamp_utc(token: Column) -> Column:
-    """``yyyy-MM-dd`` (midnight) or ``yyyy-MM-dd HH:mm:ss``, read as UTC."""
-    full = F.when(token.rlike(DATE_TEXT), F.concat(token, F.lit(" 00:00:00"))).when(
-        token.rlike(DATETIME_TEXT), token
-    )
-    return _utc_timestamp(full, "yyyy-MM-dd HH:mm:ss")
-
-
-def to_date_only(token: Column) -> Column:
-    """``yyyy-MM-dd``, or the date part of ``yyyy-MM-dd HH:mm:ss``."""
-    ok = token.rlike(DATE_TEXT) | token.rlike(DATETIME_TEXT)
-    return F.when(ok, F.try_to_date(F.substring(token, 1, 10), "yyyy-MM-dd"))
-
-
-def to_iso_timestamp_utc(token: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.ffffff`` read as UTC; other text NULL."""
-    return F.when(
-        token.rlike(ISO_MICROS_TEXT), _utc_timestamp(token, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    )
-
-
-def to_boolean(token: Column) -> Column:
-    """``true``/``false`` in any case; anything else NULL."""
-    low = F.lower(token)
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
-
-
-def convert(token: Column, spark_type: str) -> Column:
-    """Convert one text token to ``spark_type`` with the typed-load rules.
-
-    Bad cells become NULL; the row is kept.  ``timestamp`` accepts the
-    date/datetime forms of a declared ``date`` field, while ``timestamp_iso``
-    is the native ``timestamp`` form.
-    """
-    t = spark_type.lower()
+def convert_sql(token: str, rule: str) -> str:
+    """SQL converting the text expression ``token`` with a typed-load rule (see :func:`convert`)."""
+    t = rule.lower()
     if t in ("bigint", "int", "smallint", "tinyint"):
-        return to_integral(token, t).cast(t)
+        return f"CASE WHEN {token} RLIKE {_raw(INTEGER_TEXT)} THEN try_cast({token} AS {t}) END"
     if t in ("double", "float"):
-        return to_fractional(token, t).cast(t)
+        return f"CASE WHEN {token} RLIKE {_raw(DECIMAL_TEXT)} OR {token} = 'NaN' THEN try_cast({token} AS {t}) END"
     if t.startswith("decimal"):
-        return to_fractional(token, t, allow_nan=False).cast(t)
+        return f"CASE WHEN {token} RLIKE {_raw(DECIMAL_TEXT)} THEN try_cast({token} AS {t}) END"
     if t == "timestamp":
-        return to_timestamp_utc(token)
+        full = (
+            f"CASE WHEN {token} RLIKE {_raw(DATE_TEXT)} THEN concat({token}, ' 00:00:00') "
+            f"WHEN {token} RLIKE {_raw(DATETIME_TEXT)} THEN {token} END"
+        )
+        # The explicit offset makes the parse independent of the session time zone.
+        return f"try_to_timestamp(concat({full}, ' +0000'), 'yyyy-MM-dd HH:mm:ss Z')"
     if t == "timestamp_iso":
-        return to_iso_timestamp_utc(token)
+        return (
+            f"CASE WHEN {token} RLIKE {_raw(ISO_MICROS_TEXT)} THEN "
+            f"""try_to_timestamp(concat({token}, ' +0000'), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS Z") END"""
+        )
     if t == "date":
-        return to_date_only(token)
+        return (
+            f"CASE WHEN {token} RLIKE {_raw(DATE_TEXT)} OR {token} RLIKE {_raw(DATETIME_TEXT)} "
+            f"THEN try_to_date(substring({token}, 1, 10), 'yyyy-MM-dd') END"
+        )
     if t == "boolean":
-        return to_boolean(token)
-    return token.cast("string")
+        return f"CASE lower({token}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"CAST({token} AS string)"
+
+
+def convert(token: str, rule: str) -> Column:
+    """Convert the text column named ``token`` with a typed-load rule.
+
+    Integers: optional sign and digits, in range; doubles and floats: decimal
+    or exponent notation or ``NaN`` (a thousands separator gives NULL);
+    ``decimal(p,s)`` the same without NaN; ``timestamp``: ``yyyy-MM-dd``
+    (midnight) or ``yyyy-MM-dd HH:mm:ss`` as UTC; ``timestamp_iso``:
+    ``yyyy-MM-ddTHH:mm:ss.ffffff`` as UTC; ``date``: the date part of either
+    date form; ``boolean``: true/false in any case.  Bad cells become NULL;
+    the row is kept.  Built as one SQL expression, a single call to the JVM.
+    """
+    return F.expr(convert_sql(f"`{token}`", rule))
 
 
 def with_computed(df, name: str, expr: Column):

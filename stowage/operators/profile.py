@@ -29,33 +29,34 @@ def _as_text(col: Column) -> Column:
 
 
 def profile_columns(df: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Per field: rows, NULLs (exact) and distinct non-NULL values (approximate, exact when small)."""
+    """Per field: rows, NULLs (exact) and distinct non-NULL values (approximate, exact when small).
+
+    One pass computes every count and sketch; its single summary row is read
+    once, and a second pass de-duplicates only the fields whose estimate is
+    small.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         aggs += [
             F.count_if(F.col(f).isNull()).alias(f"n{i}"),
             F.approx_count_distinct(F.col(f), RSD).alias(f"d{i}"),
         ]
-    stack = ", ".join(f"'{f}', n{i}, d{i}" for i, f in enumerate(fields))
-    approx = df.agg(*aggs).selectExpr("_rows", f"stack({len(fields)}, {stack}) as (field, n_null, approx)")
-    small = [r.field for r in approx.where(F.col("approx") < _RECOUNT_BELOW).select("field").collect()]
+    summary = df.agg(*aggs).first()
+    small = [f for i, f in enumerate(fields) if summary[f"d{i}"] < _RECOUNT_BELOW]
+    exact: dict[str, int] = {}
     if small:
         values = df.select(
             F.explode(
                 F.array(*[F.struct(F.lit(f).alias("field"), _as_text(F.col(f)).alias("v")) for f in small])
             ).alias("_p")
         ).select("_p.field", "_p.v").where(F.col("v").isNotNull())
-        exact = values.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("exact"))
-        approx = approx.join(exact, "field", "left").withColumn(
-            "approx",
-            F.when(F.col("field").isin(small), F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("approx")),
-        )
-    return approx.select(
-        "field",
-        F.col("_rows").alias("n_rows"),
-        F.col("n_null").cast("bigint").alias("n_null"),
-        F.col("approx").cast("bigint").alias("n_distinct"),
-    )
+        counted = values.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()
+        exact = {r.field: r.n for r in counted}
+    rows = [
+        (f, summary["_rows"], summary[f"n{i}"], exact.get(f, 0) if f in small else summary[f"d{i}"])
+        for i, f in enumerate(fields)
+    ]
+    return df.sparkSession.createDataFrame(rows, "field string, n_rows bigint, n_null bigint, n_distinct bigint")
 
 
 def distinct_keys_by_group(df: DataFrame, groups: Sequence[str], key: str) -> DataFrame:

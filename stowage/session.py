@@ -81,6 +81,18 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+# Plans already proven small, by semantic hash: a job that joins the same
+# small listing several times counts it once.
+_PROVEN_SMALL: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast for ``df`` only after proving it has at most ``limit`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    key = (df.semanticHash(), limit)
+    small = _PROVEN_SMALL.get(key)
+    if small is None:
+        small = row_count_at_most(df, limit)
+        if len(_PROVEN_SMALL) > 10_000:
+            _PROVEN_SMALL.clear()
+        _PROVEN_SMALL[key] = small
+    return F.broadcast(df) if small else df

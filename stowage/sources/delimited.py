@@ -69,7 +69,7 @@ def with_tokens(lines: DataFrame) -> DataFrame:
 
 def token_columns(fields: Sequence[str] = FEED_FIELDS) -> list[Column]:
     """Tokens bound by position; missing tokens are NULL and extra tokens are dropped."""
-    return [parsing.field_token(F.col("tokens"), i).alias(name) for i, name in enumerate(fields)]
+    return [parsing.field_token("tokens", i).alias(name) for i, name in enumerate(fields)]
 
 
 def typed_columns(
@@ -82,8 +82,8 @@ def typed_columns(
     out = []
     for name, decl in zip(fields, declared):
         spark_type, rule = conversion(decl, mode)
-        text = F.col(f"{source}{name}" if source else name)
-        out.append(parsing.convert(text, rule).cast(spark_type).alias(name))
+        text = f"`{source}{name}`" if source else f"`{name}`"
+        out.append(F.expr(f"CAST({parsing.convert_sql(text, rule)} AS {spark_type}) AS `{name}`"))
     return out
 
 
