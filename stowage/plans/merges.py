@@ -52,7 +52,9 @@ def replay_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     number_rows(files, ["_listed", "file_date", "landed_at", "file_id"], replay.STEP).write.parquet(steps_path)
     steps = spark.read.parquet(steps_path)
     log_table = ws.table("change_log")
-    replay.commit_steps(spark, ordered_changes(L), steps, log_table)
+    # Parse the change files once; each step then reads its own file's rows.
+    changes = staged(ordered_changes(L).sortWithinPartitions("file_id", "line_no"), ws.dir("ordered_changes"))
+    replay.commit_steps(spark, changes, steps, log_table)
     log = spark.table(log_table)
     table = ws.table("accounts")
     tables.create_from(replay.replayed_table(L.account_master, log, UPDATE_KEY, FILE_ORDER), table)

@@ -60,3 +60,52 @@ def test_quarantine_json_reasons(spark, mid_dir):
         if keyless:
             assert rows.get(k) == "no_key", (k, r["line"][:120])
     assert set(rows.values()) <= {"not_json", "no_key", "bad_value"}
+
+
+def test_profile_counts_exact_nulls_and_close_distincts(spark, mid_dir):
+    import math
+
+    typed = brute.scan_typed(mid_dir)
+    rows = {r.field: r for r in reports.profile_columns_approx(spark, mid_dir).collect()}
+    for i, f in enumerate(brute.FIELDS):
+        col = [r[2 + i] for r in typed]
+        values = {("NaN" if isinstance(v, float) and math.isnan(v) else v) for v in col if v is not None}
+        r = rows[f]
+        assert r.n_rows == len(typed)
+        assert r.n_null == sum(v is None for v in col)
+        exact = len(values)
+        if exact < 1000:
+            assert r.n_distinct == exact, f
+        else:
+            assert abs(r.n_distinct - exact) <= 0.05 * exact, f
+
+
+def test_hot_keys_shares(spark, mid_dir):
+    keys = [r[2] for r in brute.scan_typed(mid_dir)]
+    total = len(keys)
+    counts = Counter(k for k in keys if k is not None)
+    got = {r.acct_id: r.share for r in reports.approx_hot_keys(spark, mid_dir).collect()}
+    for k, n in counts.items():
+        share = n / total
+        if share >= 0.01:
+            assert abs(got[k] - share) <= 0.001
+        if share < 0.005:
+            assert k not in got
+
+
+def test_distinct_keys_by_partition(spark, odd_dir):
+    from stowage.plans import merges
+
+    merged = merges.merge_coalesce(spark, odd_dir).collect()
+    by = {}
+    for r in merged:
+        g = (r.status, r.region if r.region != "" else None)
+        by.setdefault(g, [0, set()])
+        by[g][0] += 1
+        if r.acct_id is not None:
+            by[g][1].add(r.acct_id)
+    got = {(r.status, r.region): (r.n_rows, r.n_keys) for r in reports.approx_distinct_keys_by_partition(spark, odd_dir).collect()}
+    assert set(got) == set(by)
+    for g, (n, ks) in by.items():
+        assert got[g][0] == n
+        assert got[g][1] == len(ks) if len(ks) < 1000 else abs(got[g][1] - len(ks)) <= 0.05 * len(ks)
