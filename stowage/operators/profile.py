@@ -28,34 +28,50 @@ def _as_text(col: Column) -> Column:
     return col.cast("string")
 
 
+def _cells(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """(field, v) per row and field, values as text (NaN is one value)."""
+    return df.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), _as_text(F.col(f)).alias("v")) for f in fields])).alias("_p")
+    ).select("_p.field", "_p.v")
+
+
 def profile_columns(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per field: rows, NULLs (exact) and distinct non-NULL values (approximate, exact when small).
 
-    One pass computes every count and sketch; its single summary row is read
-    once, and a second pass de-duplicates only the fields whose estimate is
-    small.
+    Cells are unpivoted to (field, value) and grouped by field, so each group
+    keeps one sketch (a wide aggregate of many sketches generates unwieldy
+    code) and every task pre-aggregates its rows.  Fields whose estimate is
+    small are then de-duplicated exactly.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs += [
-            F.count_if(F.col(f).isNull()).alias(f"n{i}"),
-            F.approx_count_distinct(F.col(f), RSD).alias(f"d{i}"),
-        ]
-    summary = df.agg(*aggs).first()
-    small = [f for i, f in enumerate(fields) if summary[f"d{i}"] < _RECOUNT_BELOW]
+    cells = _cells(df, fields)
+    summary = {
+        r.field: r
+        for r in cells.groupBy("field")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("v").isNull()).alias("n_null"),
+            F.approx_count_distinct("v", RSD).alias("approx"),
+        )
+        .collect()
+    }
+    small = [f for f in fields if f in summary and summary[f].approx < _RECOUNT_BELOW]
     exact: dict[str, int] = {}
     if small:
-        values = df.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(f).alias("field"), _as_text(F.col(f)).alias("v")) for f in small])
-            ).alias("_p")
-        ).select("_p.field", "_p.v").where(F.col("v").isNotNull())
-        counted = values.distinct().groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()
+        counted = (
+            cells.where(F.col("field").isin(small) & F.col("v").isNotNull())
+            .distinct()
+            .groupBy("field")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
         exact = {r.field: r.n for r in counted}
-    rows = [
-        (f, summary["_rows"], summary[f"n{i}"], exact.get(f, 0) if f in small else summary[f"d{i}"])
-        for i, f in enumerate(fields)
-    ]
+    n_rows = df.count() if not summary else next(iter(summary.values())).n_rows
+    rows = []
+    for f in fields:
+        r = summary.get(f)
+        n_null = r.n_null if r else 0
+        distinct = exact.get(f, 0) if f in small else (r.approx if r else 0)
+        rows.append((f, n_rows, n_null, min(distinct, n_rows - n_null)))
     return df.sparkSession.createDataFrame(rows, "field string, n_rows bigint, n_null bigint, n_distinct bigint")
 
 

@@ -443,3 +443,88 @@ def _first_fault(jobs, has_files, job_id, env):
             if m and m.group(1) not in env:
                 return "unset_variable"
     return None
+
+
+def scan_header_core(tables_dir, prefix="/data/landing/acct/core/"):
+    files = {fid for fid, f in listing(tables_dir).items() if f["path"].startswith(prefix)}
+    lines = [(r["file_id"], r["line_no"], r["line"][:-1] if r["line"].endswith("\r") else r["line"])
+             for r in rows(tables_dir, "text_lines") if r["file_id"] in files]
+    first = {}
+    for fid, no, line in lines:
+        if line != "":
+            first[fid] = min(first.get(fid, no), no)
+    out = []
+    for fid, no, line in lines:
+        if line == "" or first.get(fid) == no:
+            continue
+        toks = (split_line(line, "|") + [None] * 14)[:14]
+        out.append((fid, no, *toks))
+    return out
+
+
+NATIVE_KIND = dict(KIND, tier=("int", 16), risk=("int", 8), balance=("decimal",), opened=("date",), updated=("iso",))
+
+
+def convert_native(tok, kind):
+    import decimal
+
+    if tok is None:
+        return None
+    if kind[0] == "decimal":
+        if not NUM_RE.fullmatch(tok):
+            return None
+        with decimal.localcontext() as ctx:
+            ctx.prec = 80
+            v = decimal.Decimal(tok).quantize(decimal.Decimal(1).scaleb(-18), rounding=decimal.ROUND_HALF_UP)
+            return v if abs(v) < decimal.Decimal(10) ** 20 else None
+    if kind[0] == "date":
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", tok):
+            try:
+                return dt.date.fromisoformat(tok[:10])
+            except ValueError:
+                return None
+        return None
+    if kind[0] == "iso":
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}", tok):
+            try:
+                return dt.datetime.strptime(tok, "%Y-%m-%dT%H:%M:%S.%f")
+            except ValueError:
+                return None
+        return None
+    return convert(tok, kind)
+
+
+def scan_typed_native(tables_dir):
+    return [(r[0], r[1], *[convert_native(t, NATIVE_KIND[f]) for t, f in zip(r[2:], FIELDS)])
+            for r in scan_delimited(tables_dir)]
+
+
+def json_line_reason(line):
+    """not_json / no_key / bad_value / None for one stored JSON line."""
+    try:
+        doc = loads_strict(line)
+    except ValueError:
+        return "not_json"
+    docs = doc if isinstance(doc, list) else [doc]
+    if not all(isinstance(o, dict) for o in docs):
+        return "not_json"
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63
+
+    if any(not is_int(o.get("acct_id")) for o in docs):
+        return "no_key"
+    for o in docs:
+        if o.get("active") is not None and not isinstance(o["active"], bool):
+            return "bad_value"
+        if o.get("balance") is not None and not _num(o["balance"]):
+            return "bad_value"
+        g = o.get("geo")
+        if g is not None:
+            if not isinstance(g, dict):
+                return "bad_value"
+            if any(g.get(k) is not None and not _num(g[k]) for k in ("lat", "lon")):
+                return "bad_value"
+        if o.get("tags") is not None and not isinstance(o["tags"], list):
+            return "bad_value"
+    return None

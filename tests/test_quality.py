@@ -39,6 +39,17 @@ def test_json_key_drift_matches(spark, mid_dir):
     assert_same_rows(reports.json_key_drift(spark, mid_dir).collect(), brute.json_key_drift(mid_dir))
 
 
+def test_quarantine_json_matches_line_rules(spark, mid_dir):
+    expected = {}
+    for r in brute.rows(mid_dir, "json_lines"):
+        if r["line"].strip(" \t\r\n") == "":
+            continue
+        reason = brute.json_line_reason(r["line"])
+        if reason:
+            expected[(r["file_id"], r["line_no"], reason, r["line"])] = 1
+    assert_same_rows(reports.quarantine_json_lines(spark, mid_dir).collect(), list(expected))
+
+
 def test_quarantine_json_reasons(spark, mid_dir):
     rows = {(r.file_id, r.line_no): r.reason for r in reports.quarantine_json_lines(spark, mid_dir).collect()}
     seen = set()

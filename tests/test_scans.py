@@ -21,3 +21,28 @@ def test_scan_json_by_example_same_as_fixed_schema(spark, small_dir):
     b = scans.scan_json(spark, small_dir)
     assert a.schema == b.schema
     assert_same_rows(a.collect(), b.collect())
+
+
+def test_scan_header_drops_first_nonempty_line(spark, mid_dir):
+    assert_same_rows(scans.scan_header(spark, mid_dir).collect(), brute.scan_header_core(mid_dir))
+
+
+def test_scan_typed_native_matches_row_rules(spark, mid_dir):
+    assert_same_rows(scans.scan_typed_native(spark, mid_dir).collect(), brute.scan_typed_native(mid_dir))
+
+
+def test_scan_glob_reads_exactly_matching_files(spark, mid_dir):
+    files = {fid for fid, f in brute.listing(mid_dir).items() if brute.glob_match(scans.DELTA_GLOB, f["path"])}
+    expected = [r for r in brute.scan_typed(mid_dir) if r[0] in files]
+    assert_same_rows(scans.scan_glob(spark, mid_dir).collect(), expected)
+
+
+def test_scan_glob_without_match_is_an_error(spark, small_dir):
+    import pytest
+
+    from stowage.plans.feed import landing
+    from stowage.sources import delimited
+
+    L = landing(spark, small_dir)
+    with pytest.raises(FileNotFoundError):
+        delimited.scan_glob(L.text_lines, L.landed_files, "/nowhere/*.txt")
