@@ -45,3 +45,44 @@ def test_example_schema_inference_agrees_with_spark(spark, mid_dir):
     for s in samples:
         expected = [(f.name, f.dataType.simpleString()) for f in schema_from_example(spark, s)]
         assert infer_sample_columns(s) == expected
+
+
+def _simple_format(when, pattern):
+    """The common date letters via strftime (week letters are not compared)."""
+    import re
+
+    if re.search(r"[YwuWEFDakKhzZXGL']", pattern):
+        return None
+    out = pattern
+    for letters, code in (("yyyy", "%Y"), ("MM", "%m"), ("dd", "%d"), ("HH", "%H"), ("mm", "%M"), ("ss", "%S")):
+        out = out.replace(letters, when.strftime(code))
+    return re.sub(r"S+", lambda m: str(when.microsecond // 1000).zfill(len(m.group(0))), out)
+
+
+def test_resolve_stamps_matches_run_values(spark, mid_dir):
+    import datetime as dt
+    import json
+    import re
+
+    faults = {r[0]: r[2] for r in brute.validate_runs(mid_dir)}
+    jobs = {j["job_id"]: j["spec"] for j in brute.rows(mid_dir, "load_jobs")}
+    expected = {}
+    for r in brute.rows(mid_dir, "load_runs"):
+        if faults[r["run_id"]] is not None:
+            continue
+        tgt = json.loads(jobs[r["job_id"]]).get("TARGET") or {}
+        if tgt.get("PARTITION") is not None or not isinstance(tgt.get("CUSTOMPARTITION"), list):
+            continue
+        env = {e["name"]: e["value"] for e in r["env"]}
+        when = r["run_time"].astimezone(dt.timezone.utc)
+        for pos, (name, value) in enumerate(tgt["CUSTOMPARTITION"], 1):
+            d = re.fullmatch(r"D\{(.*)\}", value, re.S)
+            e = re.fullmatch(r"E\{(.*)\}", value, re.S)
+            v = _simple_format(when, d.group(1)) if d else env[e.group(1)] if e else value
+            expected[(r["run_id"], pos)] = (name, v, bool(d))
+    got = {(r.run_id, r.pos): (r.name, r.value) for r in reports.resolve_stamps(spark, mid_dir).collect()}
+    assert set(got) == set(expected)
+    for k, (name, v, is_date) in expected.items():
+        assert got[k][0] == name
+        if v is not None:
+            assert got[k][1] == v, (k, got[k], v)
