@@ -40,7 +40,7 @@ def commit_steps(
         chunk = pending[i : i + files_per_commit]
         step_of = F.create_map(*[x for s, f in chunk for x in (F.lit(f), F.lit(s))])
         batch = changes.where(F.col("file_id").isin([f for _, f in chunk])).withColumn(STEP, step_of[F.col("file_id")])
-        overwrite_partitions(batch, log_table)
+        overwrite_partitions(batch, log_table, balance=files_per_commit > 1)
 
 
 def replay_audit(base: DataFrame, log: DataFrame, steps: DataFrame, key: str) -> DataFrame:

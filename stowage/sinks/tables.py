@@ -112,17 +112,21 @@ def replace_contents(df: DataFrame, name: str, version_root: str, fmt: str = DEF
     return path
 
 
-def overwrite_partitions(df: DataFrame, name: str) -> None:
+def overwrite_partitions(df: DataFrame, name: str, balance: bool = True) -> None:
     """Replace only the partitions that receive rows; all others keep their files.
 
     The session's dynamic overwrite mode is set around the write (a writer
-    option is ignored by ``insertInto``) and restored afterwards.
+    option is ignored by ``insertInto``) and restored afterwards.  With
+    ``balance`` the rows are rebalanced on the partition columns first (few
+    files per partition, large partitions split); a write known to fill a
+    single small partition can skip that shuffle.
     """
     spark = df.sparkSession
     parts = partition_columns(spark, name)
     if not parts:
         raise ValueError(f"{name} is not partitioned")
-    rows = _balanced(conform(df, spark.table(name).schema), parts)
+    rows = conform(df, spark.table(name).schema)
+    rows = _balanced(rows, parts) if balance else rows
     with scoped_conf(spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
         rows.write.insertInto(name, overwrite=True)
 
