@@ -128,3 +128,16 @@ def test_stamped_upsert_marks_only_touched_rows(spark, small_dir):
     rows = loads.ingest_stamped_upsert(spark, small_dir).collect()
     days = {r.load_day for r in rows}
     assert "20231231" in days and len(days) == 2
+
+
+def test_partition_scoped_upsert_with_listed_partitions_joined(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_LITERAL_PARTITIONS", 0)
+    ws = Workspace(spark, "t_join_parts")
+    t = _table(spark, ws, "t", [(1, "a", "x"), (2, "b", "y"), (3, "c", "z"), (4, "d", None)], ["p"])
+    untouched = _files(spark, t, "p=z")
+    src = spark.createDataFrame([(1, "A", "y"), (4, None, "w")], SCHEMA)
+    upsert.upsert(spark, t, src, "k", ws.dir("j"))
+    assert_same_rows(spark.table(t).collect(), [(1, "A", "y"), (2, "b", "y"), (3, "c", "z"), (4, "d", "w")])
+    parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {t}").collect()}
+    assert parts == {"p=y", "p=z", "p=w"}
+    assert _files(spark, t, "p=z") == untouched
