@@ -30,8 +30,9 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        # The setting cannot change on a running session; the context's
+        # checkpoint folder can.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stowage_work"
-        spark.conf.set("spark.checkpoint.dir", root)
         with contextlib.suppress(Exception):
             spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

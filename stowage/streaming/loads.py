@@ -64,7 +64,7 @@ def ordered_typed_rows(text_lines: DataFrame):
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
         rows = delimited.scan_typed(_lines_of(text_lines, listing), listing)
         order = listing.select("file_id", "file_date", "landed_at", F.col("path").isNotNull().cast("int").alias("_listed"))
-        return rows.join(F.broadcast(order), "file_id", "left")
+        return rows.join(bounded_broadcast(order), "file_id", "left")
 
     return handle
 
