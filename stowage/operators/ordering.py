@@ -25,6 +25,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "step") -> Data
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).select("_pid", "_off")
+    # One row per partition of the range-partitioned input.
     return local.join(F.broadcast(offsets), "_pid").withColumn(
         name, (F.col("_off") + F.col("_rn")).cast("int")
     ).drop("_pid", "_rn", "_off")
@@ -39,6 +40,7 @@ def running_sums(df: DataFrame, step: str, columns: Sequence[str], prefix: str =
         "_bucket", *[F.coalesce(F.sum("_t_" + c).over(before), F.lit(0)).alias("_o_" + c) for c in columns]
     )
     within = Window.partitionBy("_bucket").orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per BUCKET steps.
     out = b.join(F.broadcast(offsets), "_bucket")
     return out.select(
         *df.columns, *[(F.col("_o_" + c) + F.sum(c).over(within)).alias(prefix + c) for c in columns]
