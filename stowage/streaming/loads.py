@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -10,11 +10,12 @@ from stowage.functions.types import FEED_FIELDS
 from stowage.operators import quality
 from stowage.operators.columns import conform
 from stowage.session import bounded_broadcast
-from stowage.sinks.tables import create_table, overwrite_partitions, replace_contents, table_exists
+from stowage.sinks.tables import create_from, create_table, overwrite_partitions, table_exists
 from stowage.sources import delimited, json_lines
 from stowage.streaming.landing_stream import BATCH
 
 ORDER = ("_listed", "file_date", "landed_at", "file_id", "line_no")
+BUCKET = "_bucket"
 
 
 def _lines_of(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -70,20 +71,26 @@ def ordered_typed_rows(text_lines: DataFrame):
 
 
 class LatestWinsState:
-    """Streaming latest-wins upsert state, one version per micro-batch.
+    """Streaming latest-wins upsert state, kept in hash buckets of the key.
 
     The state holds, per key and column, the (order..., value) of the latest
-    non-NULL incoming value seen so far; combining a batch is a union and a
-    map-side-combined max, so arrival order never matters.  After each batch
-    the result table is rebuilt from the stored rows and the new state and
-    switched in one catalog update.
+    non-NULL incoming value seen so far.  Combining is a max, so arrival order
+    never matters and re-applying a batch after a restart changes nothing.
+    State, stored rows and the result are partitioned by the key's bucket;
+    each batch reads and rewrites only the buckets its keys fall in (dynamic
+    partition overwrite), so a batch costs its own size plus those buckets,
+    not the whole table.  NULL-key rows are inserted as they are, in a
+    partition of their own batch.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, key: str, change_log: str, state_table: str,
-                 result_table: str, versions_dir: str, columns=FEED_FIELDS):
+                 result_table: str, base_table: str, columns=FEED_FIELDS, buckets: int = 64):
         self.spark, self.base, self.key = spark, base, key
         self.change_log, self.state_table, self.result_table = change_log, state_table, result_table
-        self.versions_dir, self.columns = versions_dir, list(columns)
+        self.base_table, self.columns, self.buckets = base_table, list(columns), buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _state_schema(self) -> T.StructType:
         base = self.base.schema
@@ -94,45 +101,53 @@ class LatestWinsState:
                 continue
             inner = [T.StructField(o, order_types[o]) for o in ORDER] + [T.StructField("_v", base[c].dataType)]
             fields.append(T.StructField(c, T.StructType(inner)))
-        return T.StructType(fields + [T.StructField(BATCH, T.LongType())])
+        return T.StructType(fields + [T.StructField(BUCKET, T.IntegerType())])
 
     def ensure(self) -> None:
         if not table_exists(self.spark, self.state_table):
-            create_table(self.spark, self.state_table, self._state_schema(), [BATCH])
+            create_table(self.spark, self.state_table, self._state_schema(), [BUCKET])
+        if not table_exists(self.spark, self.base_table):
+            stored = self.base.withColumn(BUCKET, F.when(F.col(self.key).isNull(), F.lit(-1)).otherwise(self._bucket()))
+            create_from(stored, self.base_table, [BUCKET])
         if not table_exists(self.spark, self.result_table):
-            create_table(self.spark, self.result_table, self.base.schema)
-            replace_contents(self.base, self.result_table, self.versions_dir)
-
-    def _previous(self, batch_id: int) -> int | None:
-        versions = [int(r.partition.split("=", 1)[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.state_table}").collect()]
-        earlier = [v for v in versions if v < batch_id]
-        return max(earlier) if earlier else None
+            create_from(self.spark.table(self.base_table), self.result_table, [BUCKET])
 
     def apply(self, batch_id: int) -> None:
         rows = self.spark.table(self.change_log).where(F.col(BATCH) == batch_id)
         cols = [c for c in self.columns if c != self.key]
-        wrapped = rows.select(
+        keyed = rows.where(F.col(self.key).isNotNull())
+        wrapped = keyed.select(
             self.key,
             *[F.when(F.col(c).isNotNull(), F.struct(*[F.col(o) for o in ORDER], F.col(c).alias("_v"))).alias(c) for c in cols],
+        ).withColumn(BUCKET, self._bucket())
+        touched = sorted(r[BUCKET] for r in wrapped.select(BUCKET).distinct().collect())
+        if touched:
+            in_touched = F.col(BUCKET).isin(touched)
+            old = self.spark.table(self.state_table).where(in_touched)
+            state = (
+                wrapped.unionByName(old)
+                .groupBy(BUCKET, self.key)
+                .agg(*[F.max(c).alias(c) for c in cols])
+            )
+            overwrite_partitions(state, self.state_table)
+            current = self.spark.table(self.state_table).where(in_touched)
+            latest = current.select(self.key, BUCKET, *[F.col(c).getField("_v").alias(c) for c in cols])
+            lp = latest.select(*[F.col(c).alias("l_" + c) for c in latest.columns])
+            stored = self.spark.table(self.base_table).where(in_touched)
+            updated = stored.join(lp, F.col(self.key) == F.col("l_" + self.key), "left").select(
+                *[(F.coalesce(F.col("l_" + c), F.col(c)) if c in cols else F.col(c)).alias(c) for c in self.base.columns],
+                BUCKET,
+            )
+            inserted = latest.join(stored.select(self.key), self.key, "left_anti")
+            inserted = conform(inserted, self.base.schema).withColumn(BUCKET, self._bucket())
+            overwrite_partitions(updated.unionByName(inserted), self.result_table)
+        null_keys = conform(rows.where(F.col(self.key).isNull()), self.base.schema).withColumn(
+            BUCKET, F.lit(-2 - batch_id)
         )
-        prev = self._previous(batch_id)
-        if prev is not None:
-            old = self.spark.table(self.state_table).where(F.col(BATCH) == prev).drop(BATCH)
-            wrapped = wrapped.unionByName(old)
-        state = wrapped.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(*[F.max(c).alias(c) for c in cols])
-        overwrite_partitions(state.withColumn(BATCH, F.lit(batch_id).cast("bigint")), self.state_table)
-        current = self.spark.table(self.state_table).where(F.col(BATCH) == batch_id).drop(BATCH)
-        latest = current.select(self.key, *[F.col(c).getField("_v").alias(c) for c in cols])
-        lp = latest.select(*[F.col(c).alias("l_" + c) for c in latest.columns])
-        updated = self.base.join(lp, F.col(self.key) == F.col("l_" + self.key), "left").select(
-            *[(F.coalesce(F.col("l_" + c), F.col(c)) if c in cols else F.col(c)).alias(c) for c in self.base.columns]
-        )
-        inserted = conform(latest.join(self.base.select(self.key).distinct(), self.key, "left_anti"), self.base.schema)
-        null_keys = conform(
-            self.spark.table(self.change_log).where(F.col(BATCH) <= batch_id).where(F.col(self.key).isNull()),
-            self.base.schema,
-        )
-        replace_contents(updated.unionByName(inserted).unionByName(null_keys), self.result_table, self.versions_dir)
+        overwrite_partitions(null_keys, self.result_table)
+
+    def result(self) -> DataFrame:
+        return self.spark.table(self.result_table).drop(BUCKET)
 
 
 def _order_types():
