@@ -1,7 +1,7 @@
 """Declared field types and the Spark types a typed load applies.
 
-Delimited sources declare their fields as ``name:type`` pairs.  By default the
-loader keeps the project's historical mapping, in which five names do not mean
+Delimited sources declare their fields as ``name:type`` pairs.  By default
+(``classic`` mode) the loader keeps the project's historical mapping, in which five names do not mean
 what they mean in SQL (``smallint`` loads 32-bit, ``tinyint`` 16-bit,
 ``decimal`` as a double, ``date`` as a timestamp and ``timestamp`` as text) so
 that existing jobs keep producing the same table schemas.  ``native`` mode is
@@ -31,7 +31,7 @@ FEED_DECLARED = (
 
 # Declared name -> Spark SQL type under the project's historical mapping.
 # Any other name loads as a string.
-REFERENCE_TYPES = {
+CLASSIC_TYPES = {
     "bigint": "bigint",
     "int": "int",
     "smallint": "int",
@@ -62,7 +62,7 @@ NATIVE_TYPES = {
     "boolean": "boolean",
 }
 
-MODES = {"reference": REFERENCE_TYPES, "native": NATIVE_TYPES}
+MODES = {"classic": CLASSIC_TYPES, "native": NATIVE_TYPES}
 
 
 _SIMPLE = {
@@ -92,7 +92,7 @@ def struct_of(columns: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def spark_type_for(declared: str, mode: str = "reference") -> str:
+def spark_type_for(declared: str, mode: str = "classic") -> str:
     """Spark SQL type name for one declared type name (matched after lower-casing)."""
     name = (declared or "").strip().lower()
     table = MODES[mode]
@@ -104,18 +104,18 @@ def spark_type_for(declared: str, mode: str = "reference") -> str:
     return "string"
 
 
-def declared_schema(fields: Iterable[tuple[str, str]], mode: str = "reference") -> T.StructType:
+def declared_schema(fields: Iterable[tuple[str, str]], mode: str = "classic") -> T.StructType:
     """StructType for an ordered list of (name, declared type); every field nullable."""
     return T.StructType(
         [T.StructField(n, data_type(spark_type_for(t, mode)), True) for n, t in fields]
     )
 
 
-def feed_schema(mode: str = "reference") -> T.StructType:
+def feed_schema(mode: str = "classic") -> T.StructType:
     return declared_schema(zip(FEED_FIELDS, FEED_DECLARED), mode)
 
 
-def spark_type_column(declared: Column, mode: str = "reference") -> Column:
+def spark_type_column(declared: Column, mode: str = "classic") -> Column:
     """Column form of :func:`spark_type_for` under a fixed mapping (unknown names -> string)."""
     table = MODES[mode]
     pairs: list[Column] = []

@@ -23,7 +23,7 @@ def landing(spark: SparkSession, tables_dir: str) -> Landing:
     return Landing(spark, tables_dir)
 
 
-def typed_changes(L: Landing, mode: str = "reference") -> DataFrame:
+def typed_changes(L: Landing, mode: str = "classic") -> DataFrame:
     """scan_typed rows of every delimited file (file_id and line_no kept)."""
     return delimited.scan_typed(L.text_lines, L.landed_files, mode)
 

@@ -75,7 +75,7 @@ def token_columns(fields: Sequence[str] = FEED_FIELDS) -> list[Column]:
 def typed_columns(
     fields: Sequence[str] = FEED_FIELDS,
     declared: Sequence[str] = FEED_DECLARED,
-    mode: str = "reference",
+    mode: str = "classic",
     source: str | None = None,
 ) -> list[Column]:
     """Typed cells from the text columns named like the fields (or ``source`` prefixed)."""
@@ -96,7 +96,7 @@ def typed_records(
     lines: DataFrame,
     fields: Sequence[str] = FEED_FIELDS,
     declared: Sequence[str] = FEED_DECLARED,
-    mode: str = "reference",
+    mode: str = "classic",
 ) -> DataFrame:
     """file_id, line_no and the fields converted to their declared types."""
     text = text_records(lines, fields)
@@ -108,7 +108,7 @@ def scan_delimited(text_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     return text_records(data_lines(text_lines, landed_files))
 
 
-def scan_typed(text_lines: DataFrame, landed_files: DataFrame, mode: str = "reference") -> DataFrame:
+def scan_typed(text_lines: DataFrame, landed_files: DataFrame, mode: str = "classic") -> DataFrame:
     """Every data line with the declared types applied (bad cells NULL, rows kept)."""
     return typed_records(data_lines(text_lines, landed_files), mode=mode)
 
@@ -146,7 +146,7 @@ def files_matching(landed_files: DataFrame, glob: str) -> DataFrame:
     return matched
 
 
-def scan_glob(text_lines: DataFrame, landed_files: DataFrame, glob: str, mode: str = "reference") -> DataFrame:
+def scan_glob(text_lines: DataFrame, landed_files: DataFrame, glob: str, mode: str = "classic") -> DataFrame:
     """Typed records of exactly the files whose path matches ``glob`` (re-deliveries included)."""
     matched = files_matching(landed_files, glob)
     lines = text_lines.join(bounded_broadcast(matched.select("file_id")), "file_id", "left_semi")

@@ -22,7 +22,7 @@ def read_delimited_files(
     delimiter: str,
     fields: Sequence[tuple[str, str]],
     header: bool = False,
-    mode: str = "reference",
+    mode: str = "classic",
 ) -> DataFrame:
     """Delimited files bound by position to declared fields, then typed.
 
