@@ -141,3 +141,22 @@ def test_partition_scoped_upsert_with_listed_partitions_joined(spark, monkeypatc
     parts = {r.partition for r in spark.sql(f"SHOW PARTITIONS {t}").collect()}
     assert parts == {"p=y", "p=z", "p=w"}
     assert _files(spark, t, "p=z") == untouched
+
+
+def test_json_append_lands_values_by_name(spark, small_dir):
+    from stowage.plans import scans
+
+    got = loads.ingest_json_append(spark, small_dir)
+    assert got.columns == ["acct_id", "holder", "balance", "active", "status", "region", "updated", "geo", "tags"]
+    expected = scans.scan_json_by_example(spark, small_dir).select(*got.columns)
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_created_table_is_orc_with_nested_columns(spark, small_dir):
+    from stowage.plans import scans
+
+    df = loads.sink_create_orc(spark, small_dir)
+    assert dict(df.dtypes)["geo"] == "struct<lat:double,lon:double>"
+    assert "orc" in df._jdf.queryExecution().analyzed().toString().lower()
+    expected = scans.scan_json_by_example(spark, small_dir).drop("file_id", "line_no")
+    assert_same_rows(df.collect(), expected.collect())
