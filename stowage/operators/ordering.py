@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowage.session import work_root
+
 # Steps per bucket of a running total: the per-bucket totals (a small table)
 # are summed in order, then each bucket adds its offset to its own running sum.
 BUCKET = 10_000
@@ -15,11 +18,14 @@ BUCKET = 10_000
 def number_rows(df: DataFrame, order: Sequence[str], name: str = "step") -> DataFrame:
     """Dense 1-based position of each row in a total order.
 
-    Rows are range-partitioned and sorted, each partition numbers its own rows,
-    and per-partition counts (one row per partition) give the offsets, so no
-    single task sees all rows.
+    Rows are range-partitioned and written once with their partition's number;
+    each partition numbers its own rows, and per-partition counts (one row per
+    partition) give the offsets.  Counts and numbers come from the same stored
+    partitions, and no single task sees all rows.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    path = f"{work_root(df.sparkSession)}/stowage/ordered_{uuid.uuid4().hex}"
+    df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
