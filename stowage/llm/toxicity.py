@@ -25,7 +25,7 @@ from stowage.llm.staging import broadcast_if_small, read_table, staged
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Labelled documents that the chain is fitted on, about; chosen by a hash of their ids.
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 FOLDS = 4
 # Features a category's model uses: those that tell most about it in training.
 CHOSEN = 300
@@ -65,11 +65,13 @@ class Category:
 
 
 class Rows:
-    """Feature sets of the training documents, stored one after the other."""
+    """Feature sets of the training documents, stored one after the other; features of one or two documents are left out."""
 
     def __init__(self, sets: Sequence[np.ndarray]):
-        self.flat = np.concatenate([np.asarray(s, np.int32) for s in sets]) if len(sets) else np.zeros(0, np.int32)
-        self.row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        flat = np.concatenate([np.zeros(0, np.int32), *(np.asarray(s, np.int32) for s in sets)])
+        common = np.bincount(flat, minlength=FEATURE_SPACE)[flat] > 2
+        self.flat = flat[common]
+        self.row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[common]
         self.n = len(sets)
 
     def present(self, features: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ def _fit(rows: Rows, earlier: np.ndarray, truth: np.ndarray, use: np.ndarray, pe
         return Category(np.zeros(0, np.int32), np.zeros(earlier.shape[1]), bias)
     kept = use[rows.row]
     seen = np.bincount(rows.flat[kept], minlength=FEATURE_SPACE)
-    hits = np.bincount(rows.flat[kept & (truth[rows.row] == 1)], minlength=FEATURE_SPACE)
+    hits = np.bincount(rows.flat[kept & (truth == 1)[rows.row]], minlength=FEATURE_SPACE)
     expected = seen * (positive / n)
     gain = np.where(seen >= 3, (hits - expected) ** 2 / (expected + 1), 0)
     best = np.argsort(-gain, kind="stable")[:CHOSEN]
