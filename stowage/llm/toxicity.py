@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,11 @@ class Category:
 class Rows:
     """Feature sets of the training documents, stored one after the other; features of one or two documents are left out."""
 
-    def __init__(self, sets: Sequence[np.ndarray]):
-        flat = np.concatenate([np.zeros(0, np.int32), *(np.asarray(s, np.int32) for s in sets)])
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
         common = np.bincount(flat, minlength=FEATURE_SPACE)[flat] > 2
         self.flat = flat[common]
-        self.row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[common]
-        self.n = len(sets)
+        self.row = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[common]
+        self.n = len(sizes)
 
     def present(self, features: np.ndarray) -> np.ndarray:
         column = np.full(FEATURE_SPACE, -1, np.int32)
@@ -106,9 +106,9 @@ def _fit(rows: Rows, earlier: np.ndarray, truth: np.ndarray, use: np.ndarray, pe
     return Category(features.astype(np.int32), w[:-1], float(w[-1]))
 
 
-def fit_chain(sets: Sequence[np.ndarray], labels: np.ndarray) -> list[Category]:
+def fit_chain(rows: Rows, labels: np.ndarray) -> list[Category]:
     """The chain for ``labels`` (rows x categories; NaN where a label is missing)."""
-    rows, chain = Rows(sets), []
+    chain = []
     earlier, fold = np.zeros((rows.n, 0), np.float32), np.arange(rows.n) % FOLDS
     for truth in labels.T:
         known = ~np.isnan(truth)
@@ -135,9 +135,11 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], rows: i
         return texts.map(text_features)
 
     found = docs.select("doc_id", "text").join(broadcast_if_small(staged(sample, "sample")), "doc_id")
-    data = found.select("doc_id", features("text").alias("features"), *(F.col(c).cast("double") for c in categories)).toPandas()
-    data = data.sort_values("doc_id", kind="stable")
-    return fit_chain(list(data["features"]), data[list(categories)].to_numpy(np.float64))
+    data = found.select("doc_id", features("text").alias("features"), *(F.col(c).cast("double") for c in categories)).toArrow()
+    data = data.sort_by("doc_id").combine_chunks()
+    truth = np.column_stack([data[c].to_numpy() for c in categories]).astype(np.float64)
+    sets = pa.concat_arrays([pa.array([], data["features"].type), *data["features"].chunks])
+    return fit_chain(Rows(sets.flatten().to_numpy(), np.diff(sets.offsets.to_numpy())), truth)
 
 
 class Scorer:
