@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stowage.llm.staging import broadcast_if_small, read_table, staged
 
@@ -24,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
-STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # Transformed statistics are whole numbers of this many parts, so that sums and
 # quantiles come out the same in any order.
@@ -62,9 +63,9 @@ def text_statistics(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-@F.pandas_udf(STATISTICS)
+@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in STATISTICS]))
 def statistics(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_statistics(t) for t in texts], columns=[c.split()[0] for c in STATISTICS.split(", ")])
+    return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS))
 
 
 def _transformed() -> Column:
@@ -79,7 +80,7 @@ def _transformed() -> Column:
     return F.array(*(F.round(v * PARTS).cast("long") for v in values))
 
 
-@F.pandas_udf("center array<double>, inverse array<double>")
+@F.pandas_udf(T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("center", "inverse")]))
 def refit(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.DataFrame:
     """Centre and inverse covariance from counts, sums and sums of products."""
     out = []
