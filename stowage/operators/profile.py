@@ -75,11 +75,6 @@ def profile_columns(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "field string, n_rows bigint, n_null bigint, n_distinct bigint")
 
 
-# Above this many groups the exact recount joins a group list instead of
-# filtering on literal group values.
-MAX_LISTED_GROUPS = 10_000
-
-
 def distinct_keys_by_group(df: DataFrame, groups: Sequence[str], key: str) -> DataFrame:
     """Per group: exact rows and approximate distinct non-NULL keys (exact when small).
 
@@ -87,41 +82,16 @@ def distinct_keys_by_group(df: DataFrame, groups: Sequence[str], key: str) -> Da
     estimate is small are then de-duplicated exactly (map-side combined, so a
     hot key costs one row per task).
     """
-    spark = df.sparkSession
     est = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(key, RSD).alias("n_keys"))
-    rows = est.limit(MAX_LISTED_GROUPS + 1).collect()
-    schema = ", ".join(f"`{g}` {df.schema[g].dataType.simpleString()}" for g in groups) + ", n_rows bigint, n_keys bigint"
-    if len(rows) > MAX_LISTED_GROUPS:
-        small = est.where(F.col("n_keys") < _RECOUNT_BELOW).select(*groups)
-        cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col("_s_" + g)) for g in groups])
-        side = small.select(*[F.col(g).alias("_s_" + g) for g in groups])
-        exact = (
-            df.where(F.col(key).isNotNull()).join(side, cond, "left_semi").select(*groups, key).distinct()
-            .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact"))
-        )
-        econd = reduce(lambda a, b: a & b, [est[g].eqNullSafe(exact[g]) for g in groups])
-        n_keys = F.when(est["n_keys"] < _RECOUNT_BELOW, F.coalesce(exact["_exact"], F.lit(0))).otherwise(est["n_keys"])
-        return est.join(exact, econd, "left").select(
-            *[est[g] for g in groups], est["n_rows"], F.least(n_keys, est["n_rows"]).cast("bigint").alias("n_keys")
-        )
-    small = [tuple(r[g] for g in groups) for r in rows if r["n_keys"] < _RECOUNT_BELOW]
-    exact: dict[tuple, int] = {}
-    if small:
-        in_small = reduce(
-            lambda a, b: a | b,
-            [reduce(lambda x, y: x & y, [F.col(g).eqNullSafe(F.lit(v)) for g, v in zip(groups, vals)]) for vals in small],
-        )
-        counted = (
-            df.where(F.col(key).isNotNull() & in_small).select(*groups, key).distinct()
-            .groupBy(*groups).agg(F.count(F.lit(1)).alias("n")).collect()
-        )
-        exact = {tuple(r[g] for g in groups): r["n"] for r in counted}
-    out = []
-    for r in rows:
-        g = tuple(r[x] for x in groups)
-        n_keys = exact.get(g, 0) if r["n_keys"] < _RECOUNT_BELOW else r["n_keys"]
-        out.append((*g, r["n_rows"], min(n_keys, r["n_rows"])))
-    return spark.createDataFrame(out, schema)
+    small = est.where(F.col("n_keys") < _RECOUNT_BELOW).select(*[F.col(g).alias("_s_" + g) for g in groups])
+    in_small = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col("_s_" + g)) for g in groups])
+    exact = (
+        df.where(F.col(key).isNotNull()).join(small, in_small, "left_semi").select(*groups, key).distinct()
+        .groupBy(*[F.col(g).alias("_e_" + g) for g in groups]).agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col("_e_" + g)) for g in groups])
+    n_keys = F.when(F.col("n_keys") < _RECOUNT_BELOW, F.coalesce("_exact", F.lit(0))).otherwise(F.col("n_keys"))
+    return est.join(exact, same, "left").select(*groups, "n_rows", F.least(n_keys, F.col("n_rows")).cast("bigint").alias("n_keys"))
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.0075) -> DataFrame:

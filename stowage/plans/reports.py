@@ -12,15 +12,23 @@ from stowage.plans import specs
 from stowage.sources.json_lines import ACCOUNT_JSON_SCHEMA
 
 
+def _quarantined(spark: SparkSession, rejected: DataFrame, name: str) -> DataFrame:
+    """``rejected`` kept as a table of its own, read back from there."""
+    table = Workspace(spark, name).table("quarantine")
+    rejected.write.format("orc").saveAsTable(table)
+    return spark.table(table)
+
+
 def quarantine_delimited_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delimited records a permissive load damages: reason, first bad field, raw text."""
+    """Quarantine table of delimited records a permissive load damages: reason, first bad field, raw text."""
     L = landing(spark, tables_dir)
-    return quality.quarantine_delimited(quality.classified_lines(L.text_lines, L.landed_files))
+    rejected = quality.quarantine_delimited(quality.classified_lines(L.text_lines, L.landed_files))
+    return _quarantined(spark, rejected, "delimited_rows")
 
 
 def quarantine_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON lines that cannot load cleanly under the sample schema."""
-    return quality.quarantine_json(landing(spark, tables_dir).json_lines)
+    """Quarantine table of JSON lines that cannot load cleanly under the sample schema."""
+    return _quarantined(spark, quality.quarantine_json(landing(spark, tables_dir).json_lines), "json_lines")
 
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,8 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         # The setting cannot change on a running session; the context's
         # checkpoint folder can.
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stowage_work"

@@ -120,3 +120,37 @@ def test_distinct_keys_by_partition(spark, odd_dir):
     for g, (n, ks) in by.items():
         assert got[g][0] == n
         assert got[g][1] == len(ks) if len(ks) < 1000 else abs(got[g][1] - len(ks)) <= 0.05 * len(ks)
+
+
+def test_json_lines_are_judged_whole(spark):
+    from pyspark.sql import functions as F
+
+    from stowage.sources.json_lines import is_json
+
+    # Made-up lines: valid ones, then cut-off, trailing and doubled documents.
+    valid = ['{"acct_id": 1}', ' [{"a": 1}, {"a": 2}] ', '{"a": 1, "a": 2}', '{"a": "x] y"}']
+    broken = ['{"acct_id": 1} tail', '{"a": 1} {"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}] x', '{"a": 1', '{"a": "x', '{"a": 1},', "tail"]
+    got = spark.createDataFrame([(x,) for x in valid + broken], "line string").select("line", is_json(F.col("line")).alias("ok")).collect()
+    assert {r.line for r in got if r.ok} == set(valid)
+
+
+def test_many_small_groups_are_counted_exactly(spark):
+    from stowage.operators.profile import distinct_keys_by_group
+
+    rows = spark.range(12000).selectExpr("nullif(id % 4000, 7) as g", "cast(id % 3 as string) as h", "if(id % 5 = 0, null, id div 8000) as k")
+    got = {(r.g, r.h): (r.n_rows, r.n_keys) for r in distinct_keys_by_group(rows, ["g", "h"], "k").collect()}
+    expected = {}
+    for r in rows.collect():
+        n, keys = expected.setdefault((r.g, r.h), [0, set()])
+        expected[r.g, r.h] = [n + 1, keys | ({r.k} - {None})]
+    assert got == {g: (n, len(keys)) for g, (n, keys) in expected.items()}
+
+
+def test_rejected_lines_are_kept_in_a_table(spark, small_dir):
+    from stowage.operators import quality
+    from stowage.plans import reports
+    from stowage.plans.feed import landing
+
+    table = reports.quarantine_json_lines(spark, small_dir)
+    assert_same_rows(table.collect(), quality.quarantine_json(landing(spark, small_dir).json_lines).collect())
+    assert any(t.name == "quarantine" for d in spark.catalog.listDatabases("stowage_json_lines*") for t in spark.catalog.listTables(d.name))

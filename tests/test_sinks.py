@@ -130,8 +130,7 @@ def test_stamped_upsert_marks_only_touched_rows(spark, small_dir):
     assert "20231231" in days and len(days) == 2
 
 
-def test_partition_scoped_upsert_with_listed_partitions_joined(spark, monkeypatch):
-    monkeypatch.setattr(upsert, "MAX_LITERAL_PARTITIONS", 0)
+def test_partition_scoped_upsert_with_listed_partitions_joined(spark):
     ws = Workspace(spark, "t_join_parts")
     t = _table(spark, ws, "t", [(1, "a", "x"), (2, "b", "y"), (3, "c", "z"), (4, "d", None)], ["p"])
     untouched = _files(spark, t, "p=z")
@@ -160,3 +159,29 @@ def test_created_table_is_orc_with_nested_columns(spark, small_dir):
     assert "orc" in df._jdf.queryExecution().analyzed().toString().lower()
     expected = scans.scan_json_by_example(spark, small_dir).drop("file_id", "line_no")
     assert_same_rows(df.collect(), expected.collect())
+
+
+def test_upsert_restarts_after_a_stop_while_staging(spark, tmp_path, monkeypatch):
+    import pytest
+
+    from stowage.session import Workspace
+    from stowage.sinks import upsert as upserts
+
+    ws = Workspace(spark, "stops")
+    spark.range(40).selectExpr("id as k", "id as v", "id % 20 as p").write.format("orc").partitionBy("p").saveAsTable(ws.table("t"))
+    source = spark.createDataFrame([(3, 300, 5), (99, 990, 30)], "k long, v long, p long")
+    expected = {(i, i, i % 20) for i in range(40) if i != 3} | {(3, 300, 5), (99, 990, 30)}
+
+    class Stop(Exception):
+        pass
+
+    def stop(*args, **kwargs):
+        raise Stop
+
+    for step in ("_write_journal", "overwrite_partitions", "drop_partitions"):
+        with monkeypatch.context() as m:
+            m.setattr(upserts, step, stop)
+            with pytest.raises(Stop):
+                upserts.upsert(spark, ws.table("t"), source, "k", str(tmp_path), run_id="run")
+    upserts.upsert(spark, ws.table("t"), source, "k", str(tmp_path), run_id="run")
+    assert set(map(tuple, spark.table(ws.table("t")).select("k", "v", "p").collect())) == expected
