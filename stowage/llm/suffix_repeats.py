@@ -93,18 +93,30 @@ def _gathered(columns: tuple[str, ...], pieces: Iterator[tuple[np.ndarray, ...]]
         yield pd.DataFrame({c: np.concatenate(v) for c, v in zip(columns, zip(*held))})
 
 
+def whole_runs(text: bytes) -> Iterator[tuple]:
+    """Blocks as in runs(), with a name for all bytes of each run and whether it is new in its block."""
+    for begin, windows, first, last, anchor in runs(text):
+        whole = _mix(windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[last] + (last - first).astype(np.uint64))
+        new = np.zeros(len(whole), dtype=bool)
+        new[np.unique(whole, return_index=True)[1]] = True
+        yield begin, windows, first, last, anchor, whole, new
+
+
 def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(anchor, whole, doc, run) for every run; ``whole`` names all its bytes and its length."""
+    """(anchor, whole, doc, run) for the runs of each text.
+
+    A run that its own text repeats is sent once, so that a text made of one
+    phrase doesn't fill a group by itself.
+    """
 
     def pieces():
         for batch in batches:
             for doc, text in zip(batch["doc"], batch["text"]):
                 count = 0
-                for _, windows, first, last, anchor in runs(text.encode()):
-                    whole = _mix(windows[first] * np.uint64(0x9E3779B97F4A7C15) + windows[last] + (last - first).astype(np.uint64))
-                    order = np.arange(count, count + len(first), dtype=np.int32)
-                    count += len(first)
-                    yield anchor.view(np.int64), whole.view(np.int64), np.full(len(first), doc, np.int32), order
+                for *_, anchor, whole, new in whole_runs(text.encode()):
+                    order = count + np.flatnonzero(new).astype(np.int32)
+                    count += len(new)
+                    yield anchor[new].view(np.int64), whole[new].view(np.int64), np.full(len(order), doc, np.int32), order
 
     return _gathered(("anchor", "whole", "doc", "run"), pieces())
 
@@ -136,12 +148,12 @@ def remove_repeats(text: str | None, whole, starts) -> tuple[int, int, bytes]:
     """Bytes removed, removed spans and what is left, given ranges of repeated runs and of window starts."""
     data = (text or "").encode()
     edges, count, wanted = np.zeros(len(data) + 1, np.int64), 0, _spread(whole)
-    if len(wanted):
-        for begin, _, first, last, _ in runs(data):
-            here = wanted[(wanted >= count) & (wanted < count + len(first))] - count
-            count += len(first)
-            np.add.at(edges, begin + first[here], 1)
-            np.add.at(edges, begin + last[here] + WINDOW, -1)
+    for begin, _, first, last, _, _, new in whole_runs(data):
+        again = ~new
+        again[wanted[(wanted >= count) & (wanted < count + len(new))] - count] = True
+        count += len(new)
+        np.add.at(edges, begin + first[again], 1)
+        np.add.at(edges, begin + last[again] + WINDOW, -1)
     for r in starts:
         edges[r["first"]] += 1
         edges[r["last"] + WINDOW] -= 1
@@ -175,8 +187,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     found = texts.mapInPandas(emit_runs, "anchor long, whole long, doc int, run int")
     alike = Window.partitionBy("anchor").orderBy("whole", "doc", "run")
-    last = F.lag("whole").over(alike)
-    sorted_runs = found.withColumn("repeated", F.coalesce(last == F.col("whole"), F.lit(False))).withColumn(
+    last = F.lag(F.struct("whole", "doc", "run")).over(alike)  # rows equal in id and text send the same run twice
+    again = (last["whole"] == F.col("whole")) & ((last["doc"] != F.col("doc")) | (last["run"] != F.col("run")))
+    sorted_runs = found.withColumn("repeated", F.coalesce(again, F.lit(False))).withColumn(
         "shared", F.lag("doc").over(alike).isNotNull() | F.lead("doc").over(alike).isNotNull()
     )
     shared = staged(sorted_runs.where("shared").select("anchor", "whole", "doc", "run", "repeated"), "shared-runs")
@@ -185,7 +198,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     windows = texts.join(broadcast_if_small(open_runs), "doc").mapInPandas(emit_windows, "window long, anchor long, doc int, start long")
     same = Window.partitionBy("window", "anchor").orderBy("doc", "start")
-    later = windows.withColumn("before", F.lag("doc").over(same)).where("before is not null").select("doc", "start").distinct()
+    later = windows.withColumn("before", F.lag(F.struct("doc", "start")).over(same)).where("before <> struct(doc, start)").select("doc", "start").distinct()
     whole = ranges(shared.where("repeated").select("doc", "run").distinct(), "run", "whole")
     repeats = staged(whole.join(ranges(later, "start", "starts"), "doc", "full"), "repeats")
     return numbered.join(broadcast_if_small(repeats), "doc", "left").select("doc_id", "text", "copy", "whole", "starts")
