@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.columns import conform
@@ -68,8 +68,10 @@ def merge_coalesce(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     return pair_by_key(target, source, key).select(*coalesce_columns(target.columns))
 
 
-def latest_values(source: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per non-NULL key, each column's latest non-NULL value in ``order``.
+def latest_values(
+    source: DataFrame, key: str, order: Sequence[str], columns: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Per non-NULL key (and values of ``per``), each column's latest non-NULL value in ``order``.
 
     ``max`` over (order..., value) structs that exist only where the value is
     not NULL: a declarative aggregate, so each task pre-aggregates its rows and
@@ -81,7 +83,32 @@ def latest_values(source: DataFrame, key: str, order: Sequence[str], columns: Se
         for c in columns
         if c != key
     ]
-    return source.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    return source.where(F.col(key).isNotNull()).groupBy(key, *per).agg(*aggs)
+
+
+def one_row_per_key(rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each non-NULL key once, with every column's latest non-NULL value; NULL-key rows as they are.
+
+    Where ``order`` ties, the greatest value wins.
+    """
+    keyed = latest_values(rows, key, order, columns).select(*columns)
+    return keyed.unionByName(rows.where(F.col(key).isNull()).select(*columns))
+
+
+def dated_versions(source: DataFrame, key: str, date: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rows (key, valid_from, valid_to, columns...): what held for a key from when to when.
+
+    On each date a column holds the latest non-NULL value so far; dates that
+    change nothing give no version.  Rows are first reduced to one for each key
+    and date, so a window never sees more rows than there are dates.
+    """
+    by_date = Window.partitionBy(key).orderBy(date)
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = latest_values(source, key, order, columns, [date])
+    states = daily.select(key, date, *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns])
+    before = states.withColumn("_before", F.lag(F.struct(*columns)).over(by_date))
+    versions = before.where(~F.struct(*columns).eqNullSafe(F.col("_before")))
+    return versions.select(key, F.col(date).alias("valid_from"), F.lead(date).over(by_date).alias("valid_to"), *columns)
 
 
 def merge_latest(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

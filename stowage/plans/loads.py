@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.types import FEED_FIELDS
+from stowage.operators import quality
 from stowage.operators.columns import resolve_stamps, stamp
+from stowage.operators.merge import merge_latest, one_row_per_key
 from stowage.plans.feed import (
+    FILE_ORDER,
     PARTITIONS,
     UPDATE_KEY,
     change_rows,
@@ -20,10 +23,14 @@ from stowage.plans.feed import (
     staged,
     staged_change_rows,
     stored_table,
+    typed_changes,
+    with_file_order,
 )
+from stowage.plans.merges import ordered_changes
 from stowage.plans.runs import run_clock, run_with_variable
 from stowage.session import Workspace
 from stowage.sinks import tables, upsert
+from stowage.sources.json_lines import ACCOUNT_SAMPLE, parse_json_lines, schema_from_example
 
 JSON_TABLE_ORDER = ("acct_id", "holder", "balance", "active", "status", "region", "updated", "geo", "tags")
 
@@ -192,6 +199,53 @@ def resume_partitioned_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.table(table).select(*FEED_FIELDS)
 
 
+def upsert_latest_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge each account's latest values into the stored table partitioned by status, region."""
+    L = landing(spark, tables_dir)
+    ws = Workspace(spark, "upsert_latest_partitioned")
+    table = stored_table(spark, L, ws, "accounts", PARTITIONS)
+    changes = staged(ordered_changes(L), ws.dir("ordered_changes"))
+    latest = staged(one_row_per_key(changes, UPDATE_KEY, FILE_ORDER, FEED_FIELDS), ws.dir("latest_changes"))
+    upsert.upsert(spark, table, latest, UPDATE_KEY, ws.dir("upserts"))
+    return spark.table(table)
+
+
+def ingest_clean_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the clean lines of both feeds in one business order; the others go to quarantine tables."""
+    L = landing(spark, tables_dir)
+    ws = Workspace(spark, "ingest_clean_feeds")
+    table = stored_table(spark, L, ws, "accounts")
+    rejected = {
+        "rejected_delimited": quality.quarantine_delimited(quality.classified_lines(L.text_lines, L.landed_files)),
+        "rejected_json": quality.quarantine_json(L.json_lines),
+    }
+    for name, lines in rejected.items():
+        tables.create_from(lines, ws.table(name))
+
+    def clean(rows: DataFrame, name: str) -> DataFrame:
+        kept = rows.join(spark.table(ws.table(name)).select("file_id", "line_no").distinct(), ["file_id", "line_no"], "left_anti")
+        return kept.select("file_id", "line_no", "position", *[c for c in FEED_FIELDS if c in rows.columns])
+
+    delimited = clean(typed_changes(L).withColumn("position", F.lit(0)), "rejected_delimited")
+    # Documents without a key are rejected, so lines stored twice can't insert twice.
+    documents = clean(parse_json_lines(L.json_lines, schema_from_example(spark, ACCOUNT_SAMPLE), "position"), "rejected_json")
+    rows = with_file_order(delimited.unionByName(documents, allowMissingColumns=True), L.landed_files)
+    changes = staged(rows, ws.dir("clean_changes"))
+    merged = merge_latest(spark.table(table), changes, UPDATE_KEY, [*FILE_ORDER, "position"])
+    tables.replace_contents(merged, table, ws.dir("versions"))
+    return spark.table(table)
+
+
+def repair_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave one row for each account in a stored table that holds some more than once."""
+    L = landing(spark, tables_dir)
+    ws = Workspace(spark, "repair_duplicate_keys")
+    table = stored_table(spark, L, ws, "accounts")
+    repaired = one_row_per_key(spark.table(table), UPDATE_KEY, ["updated"], FEED_FIELDS)
+    tables.replace_contents(repaired, table, ws.dir("versions"))
+    return spark.table(table)
+
+
 # DuckDB statements stating these results independently (tables as views).
 STORED_ROWS_SQL = "SELECT * FROM account_master"
 

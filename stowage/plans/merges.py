@@ -39,6 +39,12 @@ def merge_latest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.merge_latest(L.account_master, changes, UPDATE_KEY, FILE_ORDER).select(*FEED_FIELDS)
 
 
+def build_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every account in the change files: the values that upserts overwrite."""
+    columns = [f for f in FEED_FIELDS if f != UPDATE_KEY]
+    return merge.dated_versions(ordered_changes(landing(spark, tables_dir)), UPDATE_KEY, "file_date", FILE_ORDER, columns)
+
+
 def replay_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the delimited change files one per step; audit rows and keys after each step."""
     from stowage.operators.ordering import number_rows

@@ -134,6 +134,12 @@ def validate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return specs.validate_runs(L.load_runs, L.load_jobs, L.landed_files)
 
 
+def file_load_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tables the runs load each landed file into: finds files never read or appended twice."""
+    L = landing(spark, tables_dir)
+    return specs.load_coverage(L.load_runs, L.load_jobs, L.landed_files)
+
+
 def resolve_stamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value of every stamp entry of every runnable run."""
     L = landing(spark, tables_dir)

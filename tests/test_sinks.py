@@ -178,7 +178,7 @@ def test_upsert_restarts_after_a_stop_while_staging(spark, tmp_path, monkeypatch
     def stop(*args, **kwargs):
         raise Stop
 
-    for step in ("_write_journal", "overwrite_partitions", "drop_partitions"):
+    for step in ("write_journal", "overwrite_partitions", "drop_partitions"):
         with monkeypatch.context() as m:
             m.setattr(upserts, step, stop)
             with pytest.raises(Stop):
