@@ -113,13 +113,12 @@ def redelivered(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
     line_no, line) every delivery must hold the row equally often.  The
     shuffle keys include line_no, so a large file spreads over many tasks.
     """
-    from stowage.session import bounded_broadcast
 
     multi = landed_files.groupBy("path").agg(F.count(F.lit(1)).alias("n_deliveries")).where(
         F.col("n_deliveries") > 1
     )
     deliveries = landed_files.join(multi, "path").select("file_id", "path", "n_deliveries", "landed_at")
-    copies = lines.join(bounded_broadcast(deliveries.select("file_id", "path", "n_deliveries")), "file_id")
+    copies = lines.join(deliveries.select("file_id", "path", "n_deliveries"), "file_id")
     per_copy = copies.groupBy("path", "n_deliveries", "line_no", "line", "file_id").agg(
         F.count(F.lit(1)).alias("c")
     )

@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.session import bounded_broadcast
 
 RSD = 0.02
 EXACT_BELOW = 1000

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.types import FEED_FIELDS
-from stowage.session import Workspace, bounded_broadcast
+from stowage.session import Workspace
 from stowage.sources import delimited, json_lines
 from stowage.sources.landing import Landing
 
@@ -53,9 +53,9 @@ def json_changes(spark: SparkSession, L: Landing) -> DataFrame:
 
 
 def with_file_order(rows: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Attach the ordering columns of each row's file (size-checked broadcast of the listing)."""
+    """Attach the ordering columns of each row's file."""
     listing = landed_files.select("file_id", "file_date", "landed_at", F.lit(1).alias("_listed"))
-    return rows.join(bounded_broadcast(listing), "file_id", "left").withColumn(
+    return rows.join(listing, "file_id", "left").withColumn(
         "_listed", F.coalesce(F.col("_listed"), F.lit(0))
     )
 

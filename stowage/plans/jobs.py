@@ -14,18 +14,19 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.globs import glob_to_regex
 from stowage.functions.types import declared_schema
 from stowage.operators.columns import STAMP_ENV, resolve_stamps, stamp
-from stowage.session import bounded_broadcast
 from stowage.sinks import tables, upsert
-from stowage.sources import delimited, json_lines
+from stowage.sources import delimited, files, json_lines
 from stowage.sources.json_lines import schema_from_example
 from stowage.sources.landing import Landing
 
@@ -118,16 +119,33 @@ def parse_job(text: str, env: Mapping[str, str] | None = None) -> JobSpec:
     )
 
 
-def read_job_source(spark: SparkSession, job: JobSpec, L: Landing) -> DataFrame:
-    """The rows a job reads: its matching landed files, with the job's own separator and header flag."""
-    files = L.landed_files.where(F.col("path").rlike(glob_to_regex(job.pattern)))
-    if files.limit(1).count() == 0:
+def _read_files(spark: SparkSession, job: JobSpec) -> DataFrame:
+    try:
+        if job.source_type == "json":
+            return files.read_json_files(spark, job.pattern, schema_from_example(spark, job.sample or "{}"))
+        return files.read_delimited_files(spark, job.pattern, job.delimiter, job.fields, job.header)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise JobError("no_files", job.pattern) from None
+
+
+def read_job_source(spark: SparkSession, job: JobSpec, L: Landing | None = None) -> DataFrame:
+    """The rows of the files that match a job's pattern, with the job's own separator and header flag.
+
+    The files come from the landing tables ``L``; without them the pattern is a
+    path on a file system that Spark can read.
+    """
+    if L is None:
+        return _read_files(spark, job)
+    matched = L.landed_files.where(F.col("path").rlike(glob_to_regex(job.pattern)))
+    if matched.isEmpty():
         raise JobError("no_files", job.pattern)
-    ids = bounded_broadcast(files.select("file_id"))
+    ids = matched.select("file_id")
     if job.source_type == "json":
         schema = schema_from_example(spark, job.sample or "{}")
         return json_lines.parse_json_lines(L.json_lines.join(ids, "file_id", "left_semi"), schema).drop("file_id", "line_no")
-    layout = files.select(
+    layout = matched.select(
         "file_id", F.lit(job.delimiter).alias("delimiter"), F.lit(job.header).alias("has_header"), "path",
         "file_date", "landed_at",
     )
@@ -142,13 +160,17 @@ def read_job_source(spark: SparkSession, job: JobSpec, L: Landing) -> DataFrame:
 def run_job(
     spark: SparkSession,
     job: JobSpec,
-    L: Landing,
+    L: Landing | None,
     run_time: dt.datetime,
     env: Mapping[str, str],
-    table_name: Callable[[str], str],
     journal_root: str,
+    table_name: Callable[[str], str] = str,
+    run_id: str | None = None,
 ) -> dict:
-    """Run one load: read, stamp (before any merge), then append or upsert."""
+    """Run one load: read, stamp (before any merge), then append or upsert.
+
+    An update that stopped is finished by running it again with its ``run_id``.
+    """
     rows = read_job_source(spark, job, L)
     stamps = resolve_stamps([list(s) for s in job.stamps], run_time, env) if job.stamps else []
     rows = stamp(rows, stamps)
@@ -158,9 +180,9 @@ def run_job(
         if not tables.table_exists(spark, table):
             raise JobError("no_table", f"update needs an existing table {table}")
         # The merge reads its source several times: parse the files once.
-        path = f"{journal_root.rstrip('/')}/source_rows"
-        rows.write.mode("overwrite").parquet(path)
-        upsert.upsert(spark, table, spark.read.parquet(path), job.update_key, journal_root)
+        path = f"{journal_root.rstrip('/')}/source_rows-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        upsert.upsert(spark, table, spark.read.parquet(path), job.update_key, journal_root, run_id)
     else:
         tables.append(rows, table, partition_by=partition_by)
     return {"table": table, "action": "update" if job.is_update else "append"}

@@ -13,6 +13,7 @@ from stowage.functions.types import FEED_FIELDS
 from stowage.operators import quality
 from stowage.operators.columns import resolve_stamps, stamp
 from stowage.operators.merge import merge_latest, one_row_per_key
+from stowage.plans import jobs
 from stowage.plans.feed import (
     FILE_ORDER,
     PARTITIONS,
@@ -28,6 +29,7 @@ from stowage.plans.feed import (
 )
 from stowage.plans.merges import ordered_changes
 from stowage.plans.runs import run_clock, run_with_variable
+from stowage.plans.specs import validate_runs
 from stowage.session import Workspace
 from stowage.sinks import tables, upsert
 from stowage.sources.json_lines import ACCOUNT_SAMPLE, parse_json_lines, schema_from_example
@@ -246,6 +248,26 @@ def repair_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def ingest_from_spec(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """The table that one run of the run log loads, by its job description alone.
+
+    ``run_id`` names the run; otherwise it is the first one without faults.  An
+    update merges into a copy of the stored accounts.
+    """
+    L = landing(spark, tables_dir)
+    if run_id is None:
+        run_id = validate_runs(L.load_runs, L.load_jobs, L.landed_files).where("error IS NULL").agg(F.min("run_id")).first()[0]
+    run_time, env = run_clock(L.load_runs, run_id)
+    spec = L.load_jobs.join(L.load_runs.where(F.col("run_id") == run_id), "job_id", "left_semi").first().spec
+    job = jobs.parse_job(spec, env)
+    ws = Workspace(spark, "ingest_from_spec")
+    table = ws.table(jobs.safe_name(job.table))
+    if job.is_update:
+        tables.create_from(L.account_master, table, [p for p in job.partition if p in L.account_master.columns])
+    jobs.run_job(spark, job, L, run_time, env, ws.dir("journal"), lambda _: table)
+    return spark.table(table)
+
+
 # DuckDB statements stating these results independently (tables as views).
 STORED_ROWS_SQL = "SELECT * FROM account_master"
 
@@ -254,48 +276,3 @@ SELECT acct_id, branch, tier, risk, balance, rate, score, flags, holder, opened,
        status, NULLIF(region, '') AS region
 FROM account_master
 """
-
-
-def ingest_from_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run loads from job descriptions: the first runnable run of each source type and action.
-
-    Each run is checked, its files are read with the job's own separator,
-    header flag and declared fields (or sample document), stamps are resolved
-    once from the run's clock and environment, and the rows are appended or
-    merged into the job's table.  Returns one row per run with the table's
-    size afterwards.
-    """
-    from stowage.plans import jobs
-    from stowage.plans.specs import validate_runs
-    from stowage.session import bounded_broadcast
-
-    L = landing(spark, tables_dir)
-    ok = validate_runs(L.load_runs, L.load_jobs, L.landed_files).where(F.col("error").isNull())
-    picked = (
-        ok.join(bounded_broadcast(L.load_jobs), "job_id")
-        .select(
-            "run_id", "job_id", "spec",
-            F.get_json_object("spec", "$.SOURCE.TYPE").alias("source"),
-            (F.lower(F.get_json_object("spec", "$.TARGET.ACTION")) == "update").alias("is_update"),
-        )
-        .groupBy("source", "is_update")
-        .agg(F.min(F.struct("run_id", "job_id", "spec")).alias("r"))
-        .select("r.*")
-        .orderBy("run_id")
-        .collect()
-    )
-    ws = Workspace(spark, "ingest_from_spec")
-    report = []
-    for r in picked:
-        run_time, env = run_clock(L.load_runs, r.run_id)
-        job = jobs.parse_job(r.spec, env)
-        table = ws.table(jobs.safe_name(job.table) + f"_{r.run_id}")
-        if job.is_update:
-            create_parts = [p for p in job.partition if p in L.account_master.columns]
-            tables.create_from(L.account_master, table, create_parts)
-        jobs.run_job(spark, job, L, run_time, env, lambda _name, t=table: t, ws.dir(f"journal_{r.run_id}"))
-        report.append((r.run_id, r.job_id, job.source_type, "update" if job.is_update else "append", table,
-                       spark.table(table).count()))
-    return spark.createDataFrame(
-        report, "run_id bigint, job_id bigint, source string, action string, target string, n_rows bigint"
-    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,23 +47,29 @@ def build_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.dated_versions(ordered_changes(landing(spark, tables_dir)), UPDATE_KEY, "file_date", FILE_ORDER, columns)
 
 
-def replay_change_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Backfill the delimited change files one per step; audit rows and keys after each step."""
+def replay_change_files(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
+    """Backfill the delimited change files one per step; audit rows and keys after each step.
+
+    A backfill that stopped goes on at its first unapplied file when called
+    again with its ``run_id``.
+    """
     from stowage.operators.ordering import number_rows
     from stowage.session import Workspace
     from stowage.sinks import replay, tables
 
     L = landing(spark, tables_dir)
-    ws = Workspace(spark, "replay_change_files")
+    ws = Workspace(spark, "replay_change_files", run_id)
+    attempt = ws.dir(f"attempt-{uuid.uuid4().hex[:12]}")
     files = with_file_order(L.text_lines.select("file_id").distinct(), L.landed_files)
-    steps_path = ws.dir("steps")
+    steps_path = f"{attempt}/steps"
     number_rows(files, ["_listed", "file_date", "landed_at", "file_id"], replay.STEP).write.parquet(steps_path)
     steps = spark.read.parquet(steps_path)
     log_table = ws.table("change_log")
     # Parse the change files once; each step then reads its own file's rows.
-    changes = staged(ordered_changes(L).sortWithinPartitions("file_id", "line_no"), ws.dir("ordered_changes"))
+    changes = staged(ordered_changes(L).sortWithinPartitions("file_id", "line_no"), f"{attempt}/ordered_changes")
     replay.commit_steps(spark, changes, steps, log_table)
     log = spark.table(log_table)
     table = ws.table("accounts")
-    tables.create_from(replay.replayed_table(L.account_master, log, UPDATE_KEY, FILE_ORDER), table)
+    if not tables.table_exists(spark, table):
+        tables.create_from(replay.replayed_table(L.account_master, log, UPDATE_KEY, FILE_ORDER), table)
     return replay.replay_audit(L.account_master, log, steps, UPDATE_KEY)

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, scoped settings, size-checked broadcasts."""
+"""Session-level helpers: shared work folders, scoped settings."""
 
 from __future__ import annotations
 
@@ -6,15 +6,7 @@ import contextlib
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast to every executor.
-# Sides are counted (with a limit, so the check stays cheap) before a hint is
-# given; above the bound the join falls back to a shuffle join, where adaptive
-# execution can still split skewed partitions.
-BROADCAST_ROW_LIMIT = 200_000
-
+from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for staging, journals and checkpoints.
@@ -44,13 +36,13 @@ class Workspace:
     """A run's own database and folders under the shared work root.
 
     Each run gets a fresh database (with its own LOCATION) so that tables it
-    creates never collide with another run's, and a folder for staged data,
+    creates never collide with another run's (the same ``run_id`` leads back to it), and a folder for staged data,
     journals and stream checkpoints.
     """
 
-    def __init__(self, spark: SparkSession, label: str = "run"):
+    def __init__(self, spark: SparkSession, label: str = "run", run_id: str | None = None):
         self.spark = spark
-        self.run_id = f"{label}_{uuid.uuid4().hex[:12]}"
+        self.run_id = f"{label}_{run_id or uuid.uuid4().hex[:12]}"
         self.path = f"{work_root(spark)}/stowage/{self.run_id}"
         self.database = f"stowage_{self.run_id}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.path}/db'")
@@ -77,25 +69,3 @@ def scoped_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than limit+1."""
-    return df.limit(limit + 1).count() <= limit
-
-
-# Plans already proven small, by semantic hash: a job that joins the same
-# small listing several times counts it once.
-_PROVEN_SMALL: dict[tuple[int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only after proving it has at most ``limit`` rows."""
-    key = (df.semanticHash(), limit)
-    small = _PROVEN_SMALL.get(key)
-    if small is None:
-        small = row_count_at_most(df, limit)
-        if len(_PROVEN_SMALL) > 10_000:
-            _PROVEN_SMALL.clear()
-        _PROVEN_SMALL[key] = small
-    return F.broadcast(df) if small else df

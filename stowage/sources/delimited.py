@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stowage.functions import parsing
 from stowage.functions.globs import glob_to_regex
 from stowage.functions.types import FEED_DECLARED, FEED_FIELDS, spark_type_for
-from stowage.session import bounded_broadcast
 
 DEFAULT_DELIMITER = "|"
 
@@ -36,7 +35,7 @@ def lines_with_layout(text_lines: DataFrame, landed_files: DataFrame) -> DataFra
     The per-file listing is broadcast after its row count is checked; a file
     missing from the listing is read with ``|`` and no header.
     """
-    layout = bounded_broadcast(file_layouts(landed_files))
+    layout = file_layouts(landed_files)
     return text_lines.join(layout, "file_id", "left").select(
         "file_id",
         "line_no",
@@ -123,12 +122,12 @@ def scan_with_forced_header(
     an aggregate (partial per task, one row per file), never by sorting a file.
     """
     files = landed_files.where(F.col("path").startswith(path_prefix)).select("file_id")
-    lines = text_lines.join(bounded_broadcast(files), "file_id", "left_semi").select(
+    lines = text_lines.join(files, "file_id", "left_semi").select(
         "file_id", "line_no", parsing.strip_carriage_return(F.col("line")).alias("line")
     ).where(F.col("line") != "")
     first = lines.groupBy("file_id").agg(F.min("line_no").alias("first_line"))
     kept = (
-        lines.join(bounded_broadcast(first), "file_id")
+        lines.join(first, "file_id")
         .where(F.col("line_no") != F.col("first_line"))
         .select(
             "file_id", "line_no", "line", F.lit(delimiter).alias("delimiter"),
@@ -149,5 +148,5 @@ def files_matching(landed_files: DataFrame, glob: str) -> DataFrame:
 def scan_glob(text_lines: DataFrame, landed_files: DataFrame, glob: str, mode: str = "classic") -> DataFrame:
     """Typed records of exactly the files whose path matches ``glob`` (re-deliveries included)."""
     matched = files_matching(landed_files, glob)
-    lines = text_lines.join(bounded_broadcast(matched.select("file_id")), "file_id", "left_semi")
+    lines = text_lines.join(matched.select("file_id"), "file_id", "left_semi")
     return typed_records(data_lines(lines, matched), mode=mode)

@@ -1,7 +1,7 @@
 """Readers for landed files on a file system, selected by path glob.
 
 These are the loader's entry points for real deliveries (HDFS, object
-storage or ``file://``): Spark's CSV and JSON readers do the file splitting,
+storage or ``file://``): Spark's CSV and text readers do the file splitting,
 and the same typed-load rules as the line-table scans convert the cells.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stowage.sources.delimited import typed_columns
+from stowage.sources.json_lines import parse_json_lines
 
 
 def read_delimited_files(
@@ -46,15 +47,6 @@ def read_delimited_files(
 
 
 def read_json_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """JSON-lines files under a fixed schema (strict numbers, permissive rows)."""
-    return (
-        spark.read.schema(schema)
-        .option("allowNonNumericNumbers", "false")
-        .option("mode", "PERMISSIVE")
-        .json(path)
-    )
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Tag rows with the file they came from (for audits of multi-file loads)."""
-    return df.withColumn("source_file", F.input_file_name())
+    """JSON-lines files under a fixed schema, by the same rules as the line-table scans."""
+    lines = spark.read.text(path).select(F.lit(0).alias("file_id"), F.lit(0).alias("line_no"), F.col("value").alias("line"))
+    return parse_json_lines(lines, schema).drop("file_id", "line_no")

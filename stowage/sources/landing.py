@@ -21,16 +21,11 @@ LINE_TABLES = ("text_lines", "json_lines")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that arrives in fewer splits than the cluster has cores.
+    """Round-robin a table read as one split, which a single task would parse.
 
-    A large table is read in many splits and is left alone; a table stored as
-    one small file would otherwise be parsed by a single task.
+    Only such a table is shuffled, so never more than the bytes of one split.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

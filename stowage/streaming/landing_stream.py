@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowage.functions.types import struct_of
 from stowage.sinks.tables import create_table, overwrite_partitions, table_exists
-from stowage.session import bounded_broadcast
 
 BATCH = "_batch"
 PATH_KEY = "_path_key"
@@ -85,7 +84,7 @@ class LandingStream:
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            new = bounded_broadcast(self.first_deliveries(batch, batch_id)).persist()
+            new = self.first_deliveries(batch, batch_id).persist()
             rows = self.handler(new, batch_id).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             overwrite_partitions(rows, self.output_table)
             ledger = new.select(PATH_KEY, "file_id", F.lit(batch_id).cast("bigint").alias(BATCH))

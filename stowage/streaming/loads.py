@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,7 @@ from pyspark.sql import types as T
 from stowage.functions.types import FEED_FIELDS
 from stowage.operators import quality
 from stowage.operators.columns import conform
-from stowage.session import bounded_broadcast
-from stowage.sinks.tables import create_from, create_table, overwrite_partitions, table_exists
+from stowage.sinks.tables import create_from, create_table, drop_partitions, overwrite_partitions, table_exists
 from stowage.sources import delimited, json_lines
 from stowage.streaming.landing_stream import BATCH
 
@@ -19,7 +20,7 @@ BUCKET = "_bucket"
 
 
 def _lines_of(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    return lines.join(bounded_broadcast(listing.select("file_id")), "file_id", "left_semi")
+    return lines.join(listing.select("file_id"), "file_id", "left_semi")
 
 
 def typed_rows(text_lines: DataFrame):
@@ -65,7 +66,7 @@ def ordered_typed_rows(text_lines: DataFrame):
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
         rows = delimited.scan_typed(_lines_of(text_lines, listing), listing)
         order = listing.select("file_id", "file_date", "landed_at", F.col("path").isNotNull().cast("int").alias("_listed"))
-        return rows.join(bounded_broadcast(order), "file_id", "left")
+        return rows.join(order, "file_id", "left")
 
     return handle
 
@@ -77,10 +78,12 @@ class LatestWinsState:
     non-NULL incoming value seen so far.  Combining is a max, so arrival order
     never matters and re-applying a batch after a restart changes nothing.
     State, stored rows and the result are partitioned by the key's bucket;
-    each batch reads and rewrites only the buckets its keys fall in (dynamic
-    partition overwrite), so a batch costs its own size plus those buckets,
-    not the whole table.  NULL-key rows are inserted as they are, in a
-    partition of their own batch.
+    each batch reads and writes only the buckets its keys fall in, so a batch
+    costs its own size plus those buckets, not the whole table.  State is never
+    overwritten: a batch writes its buckets' new versions beside the ones it
+    read, and drops only those that were older still.  A batch that stops
+    anywhere is simply applied again.  NULL-key rows are inserted as they are,
+    in a partition of their own batch.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, key: str, change_log: str, state_table: str,
@@ -101,17 +104,22 @@ class LatestWinsState:
                 continue
             inner = [T.StructField(o, order_types[o]) for o in ORDER] + [T.StructField("_v", base[c].dataType)]
             fields.append(T.StructField(c, T.StructType(inner)))
-        return T.StructType(fields + [T.StructField(BUCKET, T.IntegerType())])
+        return T.StructType(fields + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
     def ensure(self) -> None:
         if not table_exists(self.spark, self.state_table):
-            create_table(self.spark, self.state_table, self._state_schema(), [BUCKET])
+            create_table(self.spark, self.state_table, self._state_schema(), [BATCH, BUCKET])
         if not table_exists(self.spark, self.base_table):
             stored = self.base.withColumn(BUCKET, F.when(F.col(self.key).isNull(), F.lit(-1)).otherwise(self._bucket()))
             create_from(stored, self.base_table, [BUCKET])
         if not table_exists(self.spark, self.result_table):
             create_from(self.spark.table(self.base_table), self.result_table, [BUCKET])
 
+    def _versions(self, batch_id: int) -> dict[int, list[int]]:
+        """Earlier batches that hold state of each bucket, latest first: two a bucket at most."""
+        held = self.spark.table(self.state_table).where(F.col(BATCH) < batch_id).groupBy(BUCKET).agg(F.collect_set(BATCH).alias("b"))
+        return {r[BUCKET]: sorted(r.b, reverse=True) for r in held.collect()}
+
     def apply(self, batch_id: int) -> None:
         rows = self.spark.table(self.change_log).where(F.col(BATCH) == batch_id)
         cols = [c for c in self.columns if c != self.key]
@@ -123,14 +131,18 @@ class LatestWinsState:
         touched = sorted(r[BUCKET] for r in wrapped.select(BUCKET).distinct().collect())
         if touched:
             in_touched = F.col(BUCKET).isin(touched)
-            old = self.spark.table(self.state_table).where(in_touched)
+            versions = {b: v for b, v in self._versions(batch_id).items() if b in touched}
+            table = self.spark.table(self.state_table)
+            old = [table.where((F.col(BATCH) == at) & F.col(BUCKET).isin([b for b, v in versions.items() if v[0] == at]))
+                   for at in {v[0] for v in versions.values()}]
             state = (
-                wrapped.unionByName(old)
+                reduce(DataFrame.unionByName, [wrapped, *(o.drop(BATCH) for o in old)])
                 .groupBy(BUCKET, self.key)
                 .agg(*[F.max(c).alias(c) for c in cols])
             )
-            overwrite_partitions(state, self.state_table)
-            current = self.spark.table(self.state_table).where(in_touched)
+            overwrite_partitions(state.withColumn(BATCH, F.lit(batch_id).cast("long")), self.state_table)
+            drop_partitions(self.spark, self.state_table, [{BATCH: at, BUCKET: b} for b, v in versions.items() for at in v[1:]])
+            current = self.spark.table(self.state_table).where(in_touched & (F.col(BATCH) == batch_id))
             latest = current.select(self.key, BUCKET, *[F.col(c).getField("_v").alias(c) for c in cols])
             lp = latest.select(*[F.col(c).alias("l_" + c) for c in latest.columns])
             stored = self.spark.table(self.base_table).where(in_touched)
