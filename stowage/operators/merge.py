@@ -31,6 +31,20 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns])
 
 
+def incoming_pairs(
+    target: DataFrame, source: DataFrame, key: str, t_prefix: str = "t_", s_prefix: str = "s_"
+) -> DataFrame:
+    """The rows of :func:`pair_by_key` that hold a source row."""
+    src = _prefixed(conform(source, target.schema), s_prefix)
+    tgt = _prefixed(target, t_prefix)
+    tk, sk = F.col(t_prefix + key), F.col(s_prefix + key)
+    with_target = src.where(sk.isNotNull()).join(tgt, sk == tk, "left").withColumn(
+        OUTCOME, F.when(tk.isNotNull(), F.lit(MATCHED)).otherwise(F.lit(INSERTED))
+    )
+    null_keys = src.where(sk.isNull()).withColumn(OUTCOME, F.lit(INSERTED))
+    return with_target.unionByName(null_keys, allowMissingColumns=True)
+
+
 def pair_by_key(
     target: DataFrame, source: DataFrame, key: str, t_prefix: str = "t_", s_prefix: str = "s_"
 ) -> DataFrame:
@@ -42,19 +56,10 @@ def pair_by_key(
     row with no match (NULL keys included).  A key m times in the target and n
     times in the source yields m x n pairs.
     """
-    src = _prefixed(conform(source, target.schema), s_prefix)
-    tgt = _prefixed(target, t_prefix)
-    tk, sk = F.col(t_prefix + key), F.col(s_prefix + key)
-
-    keyed = src.where(sk.isNotNull())
-    with_target = keyed.join(tgt, sk == tk, "left").withColumn(
-        OUTCOME, F.when(tk.isNotNull(), F.lit(MATCHED)).otherwise(F.lit(INSERTED))
-    )
-    null_keys = src.where(sk.isNull()).withColumn(OUTCOME, F.lit(INSERTED))
-    source_keys = keyed.select(sk.alias("_k")).distinct()
-    kept = tgt.join(source_keys, tk == F.col("_k"), "left_anti").withColumn(OUTCOME, F.lit(KEPT))
-    return with_target.unionByName(null_keys, allowMissingColumns=True).unionByName(
-        kept, allowMissingColumns=True
+    source_keys = conform(source, target.schema).where(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
+    kept = _prefixed(target, t_prefix).join(source_keys, F.col(t_prefix + key) == F.col("_k"), "left_anti")
+    return incoming_pairs(target, source, key, t_prefix, s_prefix).unionByName(
+        kept.withColumn(OUTCOME, F.lit(KEPT)), allowMissingColumns=True
     )
 
 

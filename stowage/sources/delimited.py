@@ -32,8 +32,7 @@ def file_layouts(landed_files: DataFrame) -> DataFrame:
 def lines_with_layout(text_lines: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Attach each line's file separator and header flag.
 
-    The per-file listing is broadcast after its row count is checked; a file
-    missing from the listing is read with ``|`` and no header.
+    A file missing from the listing is read with ``|`` and no header.
     """
     layout = file_layouts(landed_files)
     return text_lines.join(layout, "file_id", "left").select(
