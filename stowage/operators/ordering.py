@@ -33,7 +33,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "step") -> Data
     ).select("_pid", "_off")
     # One row per partition of the range-partitioned input.
     return local.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_off") + F.col("_rn")).cast("int")
+        name, F.col("_off") + F.col("_rn")
     ).drop("_pid", "_rn", "_off")
 
 
