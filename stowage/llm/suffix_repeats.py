@@ -35,8 +35,9 @@ ANCHOR = 32
 # the room for positions in the low bits of an anchor's rank.
 BLOCK = 1 << 20
 POSITION_BITS = 21
-# Rows that a task sends to Spark at once.
-BATCH = 100_000
+# Rows that a task compares with each other before it sends them on.
+BATCH = 500_000
+SENT = "name long, anchor long, doc long, at long, later boolean"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -80,17 +81,33 @@ def runs(data: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray,
         yield begin, windows, first, np.append(first[1:], len(at)) - 1, anchors[at[first]]
 
 
-def _gathered(columns: tuple[str, ...], pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
-    """Frames of about BATCH rows from the arrays of many texts."""
+def _sent(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+    """Frames (name, anchor, doc, at, later) from each text's names, their anchors, number and places.
+
+    ``later`` marks names that stand earlier in the same frame.  They are settled
+    and need no comparison, so a random anchor spreads them: of a passage that
+    fills the corpus, a group gets one row a frame instead of one a text.
+    """
+
+    def frame(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        held.sort(key=lambda piece: (piece[2][0], piece[3][0]))
+        name, anchor, doc, at = map(np.concatenate, zip(*held))
+        _, first, group = np.unique(name, return_index=True, return_inverse=True)
+        first = first[group]
+        later = (anchor[first] == anchor) & ((doc[first] != doc) | (at[first] != at))
+        spread = _mix(name.view(np.uint64) + _mix((doc << 20 ^ at).astype(np.uint64))).view(np.int64)
+        return pd.DataFrame({"name": name, "anchor": np.where(later, spread, anchor), "doc": doc, "at": at, "later": later})
+
     held, size = [], 0
     for piece in pieces:
-        held.append(piece)
-        size += len(piece[0])
+        if len(piece[0]):
+            held.append(piece)
+            size += len(piece[0])
         if size >= BATCH:
-            yield pd.DataFrame({c: np.concatenate(v) for c, v in zip(columns, zip(*held))})
+            yield frame(held)
             held, size = [], 0
     if held:
-        yield pd.DataFrame({c: np.concatenate(v) for c, v in zip(columns, zip(*held))})
+        yield frame(held)
 
 
 def whole_runs(text: bytes) -> Iterator[tuple]:
@@ -103,7 +120,7 @@ def whole_runs(text: bytes) -> Iterator[tuple]:
 
 
 def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(anchor, whole, doc, run) for the runs of each text.
+    """Rows as in _sent() for the runs of each text; places are the runs' numbers.
 
     A run that its own text repeats is sent once, so that a text made of one
     phrase doesn't fill a group by itself.
@@ -114,11 +131,11 @@ def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for doc, text in zip(batch["doc"], batch["text"]):
                 count = 0
                 for *_, anchor, whole, new in whole_runs(text.encode()):
-                    order = count + np.flatnonzero(new).astype(np.int32)
+                    order = count + np.flatnonzero(new)
                     count += len(new)
-                    yield anchor[new].view(np.int64), whole[new].view(np.int64), np.full(len(order), doc, np.int32), order
+                    yield whole[new].view(np.int64), anchor[new].view(np.int64), np.full(len(order), doc, np.int64), order
 
-    return _gathered(("anchor", "whole", "doc", "run"), pieces())
+    return _sent(pieces())
 
 
 def _spread(ranges) -> np.ndarray:
@@ -127,7 +144,7 @@ def _spread(ranges) -> np.ndarray:
 
 
 def emit_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(window, anchor, doc, start) for every window of the runs listed in ``ranges``."""
+    """Rows as in _sent() for every window of the runs listed in ``ranges``; places are the windows' starts."""
 
     def pieces():
         for batch in batches:
@@ -139,9 +156,9 @@ def emit_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     sizes = last[here] - first[here] + 1
                     within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     starts = np.repeat(first[here], sizes) + within
-                    yield windows[starts].view(np.int64), np.repeat(anchor[here], sizes).view(np.int64), np.full(len(starts), doc, np.int32), begin + starts
+                    yield windows[starts].view(np.int64), np.repeat(anchor[here], sizes).view(np.int64), np.full(len(starts), doc, np.int64), begin + starts
 
-    return _gathered(("window", "anchor", "doc", "start"), pieces())
+    return _sent(pieces())
 
 
 def remove_repeats(text: str | None, whole, starts) -> tuple[int, int, bytes]:
@@ -185,20 +202,21 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     numbered = keyed.join(broadcast_if_small(order), "text_hash").withColumn("copy", ~F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = numbered.where(~F.col("copy") & (F.octet_length("text") >= WINDOW)).select("doc", "text")
 
-    found = texts.mapInPandas(emit_runs, "anchor long, whole long, doc int, run int")
-    alike = Window.partitionBy("anchor").orderBy("whole", "doc", "run")
-    last = F.lag(F.struct("whole", "doc", "run")).over(alike)  # rows equal in id and text send the same run twice
-    again = (last["whole"] == F.col("whole")) & ((last["doc"] != F.col("doc")) | (last["run"] != F.col("run")))
-    sorted_runs = found.withColumn("repeated", F.coalesce(again, F.lit(False))).withColumn(
-        "shared", F.lag("doc").over(alike).isNotNull() | F.lead("doc").over(alike).isNotNull()
+    found = texts.mapInPandas(emit_runs, SENT)
+    alike = Window.partitionBy("anchor", "later").orderBy("name", "doc", "at")
+    last = F.lag(F.struct("name", "doc", "at")).over(alike)  # rows equal in id and text send the same run twice
+    again = (last["name"] == F.col("name")) & ((last["doc"] != F.col("doc")) | (last["at"] != F.col("at")))
+    sorted_runs = found.withColumn("repeated", F.col("later") | F.coalesce(again, F.lit(False))).withColumn(
+        "shared", F.col("later") | F.lag("doc").over(alike).isNotNull() | F.lead("doc").over(alike).isNotNull()
     )
-    shared = staged(sorted_runs.where("shared").select("anchor", "whole", "doc", "run", "repeated"), "shared-runs")
+    shared = staged(sorted_runs.where("shared").select("anchor", "doc", F.col("at").alias("run"), "repeated"), "shared-runs")
     kinds = shared.where("not repeated").groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     open_runs = ranges(shared.where("not repeated").join(kinds, "anchor", "left_semi").select("doc", "run"), "run", "ranges")
 
-    windows = texts.join(broadcast_if_small(open_runs), "doc").mapInPandas(emit_windows, "window long, anchor long, doc int, start long")
-    same = Window.partitionBy("window", "anchor").orderBy("doc", "start")
-    later = windows.withColumn("before", F.lag(F.struct("doc", "start")).over(same)).where("before <> struct(doc, start)").select("doc", "start").distinct()
+    windows = texts.join(broadcast_if_small(open_runs), "doc").mapInPandas(emit_windows, SENT)
+    same = Window.partitionBy("name", "anchor", "later").orderBy("doc", "at")
+    before = windows.withColumn("before", F.lag(F.struct("doc", "at")).over(same))
+    later = before.where("later or before <> struct(doc, at)").select("doc", F.col("at").alias("start")).distinct()
     whole = ranges(shared.where("repeated").select("doc", "run").distinct(), "run", "whole")
     repeats = staged(whole.join(ranges(later, "start", "starts"), "doc", "full"), "repeats")
     return numbered.join(broadcast_if_small(repeats), "doc", "left").select("doc_id", "text", "copy", "whole", "starts")
