@@ -37,6 +37,8 @@ BLOCK = 1 << 20
 POSITION_BITS = 21
 # Rows that a task compares with each other before it sends them on.
 BATCH = 500_000
+# Different runs of an anchor that a task sends to the anchor's group; of more, one goes there.
+CROWD = 8
 SENT = "name long, anchor long, doc long, at long, later boolean"
 
 
@@ -85,8 +87,8 @@ def _sent(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
     """Frames (name, anchor, doc, at, later) from each text's names, their anchors, number and places.
 
     ``later`` marks names that stand earlier in the same frame.  They are settled
-    and need no comparison, so a random anchor spreads them: of a passage that
-    fills the corpus, a group gets one row a frame instead of one a text.
+    and need no comparison, so other anchors spread them: of a passage that fills
+    the corpus, a group gets one row a frame instead of one a text.
     """
 
     def frame(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
@@ -95,8 +97,8 @@ def _sent(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
         _, first, group = np.unique(name, return_index=True, return_inverse=True)
         first = first[group]
         later = (anchor[first] == anchor) & ((doc[first] != doc) | (at[first] != at))
-        spread = _mix(name.view(np.uint64) + _mix((doc << 20 ^ at).astype(np.uint64))).view(np.int64)
-        return pd.DataFrame({"name": name, "anchor": np.where(later, spread, anchor), "doc": doc, "at": at, "later": later})
+        anchor[later] = _mix(name[later].view(np.uint64) + _mix((doc[later] << 20 ^ at[later]).astype(np.uint64))).view(np.int64)
+        return pd.DataFrame({"name": name, "anchor": anchor, "doc": doc, "at": at, "later": later})
 
     held, size = [], 0
     for piece in pieces:
@@ -110,6 +112,23 @@ def _sent(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
         yield frame(held)
 
 
+def spread_crowds(frame: pd.DataFrame) -> pd.DataFrame:
+    """``frame`` with ``crowded``, which marks runs whose anchor has more than CROWD different ones in the frame.
+
+    Such an anchor is proven to be shared.  One run tells the anchor's group so;
+    the others get anchors of their own, where only equal runs meet.
+    """
+    rows = np.flatnonzero(~frame["later"].to_numpy())
+    name, anchor = frame["name"].to_numpy(), frame["anchor"].to_numpy().copy()
+    _, first, group, kinds = np.unique(anchor[rows], return_index=True, return_inverse=True, return_counts=True)
+    crowded, apart = np.zeros(len(frame), bool), kinds[group] > CROWD
+    crowded[rows[apart]] = True
+    apart[first] = False
+    apart = rows[apart]
+    anchor[apart] = _mix(name[apart].view(np.uint64) + anchor[apart].view(np.uint64)).view(np.int64)
+    return frame.assign(anchor=anchor, crowded=crowded)
+
+
 def whole_runs(text: bytes) -> Iterator[tuple]:
     """Blocks as in runs(), with a name for all bytes of each run and whether it is new in its block."""
     for begin, windows, first, last, anchor in runs(text):
@@ -120,7 +139,7 @@ def whole_runs(text: bytes) -> Iterator[tuple]:
 
 
 def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows as in _sent() for the runs of each text; places are the runs' numbers.
+    """Rows as in _sent() and spread_crowds() for the runs of each text; places are the runs' numbers.
 
     A run that its own text repeats is sent once, so that a text made of one
     phrase doesn't fill a group by itself.
@@ -135,7 +154,7 @@ def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     count += len(new)
                     yield whole[new].view(np.int64), anchor[new].view(np.int64), np.full(len(order), doc, np.int64), order
 
-    return _sent(pieces())
+    return map(spread_crowds, _sent(pieces()))
 
 
 def _spread(ranges) -> np.ndarray:
@@ -202,15 +221,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     numbered = keyed.join(broadcast_if_small(order), "text_hash").withColumn("copy", ~F.col("doc_id").eqNullSafe(F.col("first_id")))
     texts = numbered.where(~F.col("copy") & (F.octet_length("text") >= WINDOW)).select("doc", "text")
 
-    found = texts.mapInPandas(emit_runs, SENT)
-    alike = Window.partitionBy("anchor", "later").orderBy("name", "doc", "at")
+    found = texts.mapInPandas(emit_runs, f"{SENT}, crowded boolean")
+    alike = Window.partitionBy("anchor").orderBy("name", "doc", "at")
     last = F.lag(F.struct("name", "doc", "at")).over(alike)  # rows equal in id and text send the same run twice
     again = (last["name"] == F.col("name")) & ((last["doc"] != F.col("doc")) | (last["at"] != F.col("at")))
     sorted_runs = found.withColumn("repeated", F.col("later") | F.coalesce(again, F.lit(False))).withColumn(
-        "shared", F.col("later") | F.lag("doc").over(alike).isNotNull() | F.lead("doc").over(alike).isNotNull()
+        "shared", F.col("later") | F.col("crowded") | F.lag("doc").over(alike).isNotNull() | F.lead("doc").over(alike).isNotNull()
     )
-    shared = staged(sorted_runs.where("shared").select("anchor", "doc", F.col("at").alias("run"), "repeated"), "shared-runs")
-    kinds = shared.where("not repeated").groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    shared = staged(sorted_runs.where("shared").select("anchor", "doc", F.col("at").alias("run"), "repeated", "crowded"), "shared-runs")
+    groups = shared.where("crowded or not repeated").groupBy("anchor").agg(F.count_if(~F.col("repeated")).alias("kinds"), F.bool_or("crowded").alias("crowded"))
+    kinds = groups.where("kinds > 1 or crowded")
     open_runs = ranges(shared.where("not repeated").join(kinds, "anchor", "left_semi").select("doc", "run"), "run", "ranges")
 
     windows = texts.join(broadcast_if_small(open_runs), "doc").mapInPandas(emit_windows, SENT)
