@@ -36,7 +36,7 @@ ANCHOR = 32
 BLOCK = 1 << 20
 POSITION_BITS = 21
 # Rows that a task compares with each other before it sends them on.
-BATCH = 500_000
+BATCH = 200_000
 # Different runs of an anchor that a task sends to the anchor's group; of more, one goes there.
 CROWD = 8
 SENT = "name long, anchor long, doc long, at long, later boolean"
