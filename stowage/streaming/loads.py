@@ -20,7 +20,13 @@ BUCKET = "_bucket"
 
 
 def _lines_of(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    return lines.join(listing.select("file_id"), "file_id", "left_semi")
+    """The listed files' lines.
+
+    Files that land together have ids close to each other: their range lets the
+    scan skip the row groups that a table in file order has for all others.
+    """
+    first, last = listing.select(F.min("file_id"), F.max("file_id")).first()
+    return lines.where(F.col("file_id").between(first, last)).join(listing.select("file_id"), "file_id", "left_semi")
 
 
 def typed_rows(text_lines: DataFrame):
