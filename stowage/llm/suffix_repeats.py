@@ -158,8 +158,8 @@ def emit_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread(ranges) -> np.ndarray:
-    """All numbers of inclusive ranges (first, last)."""
-    return np.concatenate([np.zeros(0, np.int64), *(np.arange(r["first"], r["last"] + 1) for r in ranges)]).astype(np.int64)
+    """All numbers of inclusive ranges (first, last), in order."""
+    return np.sort(np.concatenate([np.zeros(0, np.int64), *(np.arange(r["first"], r["last"] + 1) for r in ranges)]).astype(np.int64))
 
 
 def emit_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
