@@ -47,7 +47,8 @@ def phrases(benchmark: DataFrame, words: int) -> DataFrame:
 def rarest_pairs(runs: DataFrame, docs: DataFrame) -> DataFrame:
     """For each phrase, its two rarest terms in the training texts and where they stand in the item.
 
-    Phrases with a term that no text has are left out, as they can't occur.
+    Terms that no text has are passed over: the phrase can't occur then, but a copy
+    with those words changed can.  Phrases left with one place of many are left out.
     """
     vocabulary = staged(runs.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).join(broadcast_if_small(vocabulary), "term")
@@ -57,7 +58,7 @@ def rarest_pairs(runs: DataFrame, docs: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("n", (F.col("start") + F.col("at")).alias("at"), "term"))).alias("terms")
     )
     first, second = F.element_at("terms", 1), F.element_at("terms", F.least(F.size("terms"), F.lit(2)))
-    return ranked.where(F.size("terms") == F.col("size")).select(
+    return ranked.where((F.size("terms") > 1) | (F.col("size") == 1)).select(
         "item", first["term"].alias("term"), first["at"].alias("at"), second["term"].alias("other"), (second["at"] - first["at"]).alias("ahead")
     ).distinct()
 
@@ -73,14 +74,16 @@ def aligned(postings: DataFrame, pairs: DataFrame, slack: int) -> DataFrame:
 
     ``off`` is how far the second term is from its place.  Position cells as
     wide as the slack keep a term that fills a text from meeting itself everywhere.
+    Two terms need two places, also when they are the same word.
     """
     cell = 2 * slack + 1
     first = postings.join(broadcast_if_small(pairs), "term").select(
-        *KEY, "item", (F.col("position") - F.col("at")).alias("shift"), F.col("other").alias("term"), (F.col("position") + F.col("ahead")).alias("due")
+        *KEY, "item", (F.col("position") - F.col("at")).alias("shift"), F.col("other").alias("term"),
+        F.col("position").alias("origin"), (F.col("position") + F.col("ahead")).alias("due"),
     )
     cells = F.array_distinct(F.array(F.floor((F.col("due") - slack) / cell), F.floor((F.col("due") + slack) / cell)))
     second = postings.withColumn("cell", F.floor(F.col("position") / cell))
-    met = first.withColumn("cell", F.explode(cells)).join(second, [*KEY, "term", "cell"])
+    met = first.withColumn("cell", F.explode(cells)).join(second, [*KEY, "term", "cell"]).where("position <> origin or due = origin")
     return met.withColumn("off", F.abs(F.col("position") - F.col("due"))).where(F.col("off") <= slack).groupBy(*KEY, "item", "shift").agg(F.min("off").alias("off"))
 
 
