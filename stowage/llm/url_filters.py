@@ -33,6 +33,12 @@ def url_keys(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 
+def _entry_key(entry: str) -> str:
+    """SQL: a list entry as url_keys writes it: the host in lower case, the path as it is."""
+    host = f"substring_index({entry}, '/', 1)"
+    return f"concat(lower({host}), substr({entry}, length({host}) + 1))"
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Rows (list, verdict, entry, valid_from, valid_to) from dated changes.
 
@@ -43,7 +49,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     entry or a time are void.
     """
     dated = changes.where("entry is not null and changed_at is not null")
-    states = dated.groupBy("list", "verdict", F.lower("entry").alias("entry"), "changed_at").agg(F.max(F.col("change") == "add").alias("active"))
+    states = dated.groupBy("list", "verdict", F.expr(_entry_key("entry")).alias("entry"), "changed_at").agg(F.max(F.col("change") == "add").alias("active"))
     later = Window.partitionBy("list", "verdict", "entry").orderBy("changed_at")
     return states.withColumn("valid_to", F.lead("changed_at").over(later)).where("active").select(
         "list", "verdict", "entry", F.col("changed_at").alias("valid_from"), "valid_to"
