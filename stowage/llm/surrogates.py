@@ -1,7 +1,8 @@
 """Personal data replaced by keyed surrogates of the same kind and form.
 
 Emails, phone and card numbers, IP addresses, secrets and titled names are found
-with one regular expression.  Each gets a surrogate derived from a secret key and
+with one regular expression, and the names then wherever else their text has them
+capitalised.  Each gets a surrogate derived from a secret key and
 its own canonical form, so that every mention of an entity, however it is
 written, gets the same one.  Surrogates that clash with each other or with an
 entity of the corpus are drawn again, so that different entities stay different.
@@ -24,7 +25,9 @@ SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\p{L}\d])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])"
 CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
-NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+# O'Brien and Meier-Schulz are whole names; the endings of Smith's and Smith'll aren't part of them.
+NAME_WORD = r"\p{Lu}(?=\p{L}|['’]\p{L}{3})\p{L}*(?:['’]\p{L}{3,}|-\p{L}+){0,4}"
+NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
 PRIVATE = "|".join((EMAIL, SECRET, ADDRESS, PHONE, CARD, NAME))
 
 # Letters that surrogate names are spelled with, by script.
@@ -54,7 +57,31 @@ def parts(entity: str) -> str:
 
 def canonical(kind: str, word: str) -> str:
     """SQL: the form that all ways to write an entity share."""
-    return f"if({kind} in ('phone', 'card'), regexp_replace({word}, '[^0-9]', ''), lower({word}))"
+    return f"if({kind} in ('phone', 'card'), regexp_replace({word}, '[^0-9]', ''), {_lower(word)})"
+
+
+def _lower(word: str) -> str:
+    return f"""lower(translate({word}, '’', "'"))"""
+
+
+def known_names(entities: str) -> str:
+    """SQL: the names (word, kind) among a text's entities; Meier-Schulz comes before Meier."""
+    named = f"filter(flatten(transform({entities}, m -> {parts('m')})), p -> p.kind in ('surname', 'female', 'male'))"
+    return f"sort_array(array_distinct(transform({named}, p -> named_struct('word', {_lower('p.word')}, 'kind', p.kind))), false)"
+
+
+def private_pattern(names: str) -> str:
+    """SQL: the regular expression for private data and for a text's known names without a title."""
+    words = f"""replace(array_join(transform({names}, n -> n.word), '|'), "'", "['’]")"""
+    word = f"{_sql(r'(?<!\p{L})(?=\p{Lu})(?iu:')}, {words}, {_sql(r')(?!\p{L})')}"
+    return f"if(size({names}) > 0, concat({_sql(PRIVATE + '|')}, {word}, '(?: ', {word}, ')?'), {_sql(PRIVATE)})"
+
+
+def mention_parts(mention: str, names: str) -> str:
+    """SQL: like parts, also for known names without a title."""
+    kind = f"coalesce(get(filter({names}, n -> n.word = {_lower('w')}), 0).kind, 'surname')"
+    untitled = f"exists({names}, n -> n.word = {_lower(f"substring_index({mention}, ' ', 1)")})"
+    return f"if({untitled}, transform(split({mention}, ' '), w -> named_struct('kind', {kind}, 'word', w)), {parts(mention)})"
 
 
 def _spelled(script: str, kind: str, v: str) -> str:
@@ -119,9 +146,9 @@ def settle_clashes(entities: DataFrame, secret: str) -> DataFrame:
 
 
 def replace_private(docs: DataFrame, secret: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``n_replaced``, the number of entities replaced.
+    """``docs`` with surrogates in ``text``, and ``n_replaced``, the number of mentions replaced.
 
-    All other characters of a text stay as they are.  NULL stays NULL; equal
+    A name that follows a title is replaced wherever its text has it capitalised.  All other characters of a text stay as they are.  NULL stays NULL; equal
     texts change alike, and so do all mentions of an entity under the same
     ``secret``.  A column of ``docs`` called n_replaced is replaced.
     """
@@ -136,16 +163,19 @@ def replace_private(docs: DataFrame, secret: str) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "entity"), "attempt"))).alias(again)
     )
     attempt = f"coalesce({again}[concat_ws('|', p.kind, {canonical('p.kind', 'p.word')})], 0)"
-    renamed = f"array_join(transform({parts('m')}, p -> {surrogate('p.kind', 'p.word', attempt, secret)}), ' ')"
-    rebuilt = f"array_join(zip_with(split(text, {_sql(PRIVATE)}, -1), transform(found_, m -> {renamed}), (a, b) -> concat(a, coalesce(b, ''))), '')"
+    renamed = f"array_join(transform({mention_parts('m', 'names_')}, p -> {surrogate('p.kind', 'p.word', attempt, secret)}), ' ')"
+    rebuilt = f"array_join(zip_with(split(text, pattern_, -1), transform(found_, m -> {renamed}), (a, b) -> concat(a, coalesce(b, ''))), '')"
     matched = kept.withColumn(key, F.xxhash64("text")).join(broadcast_if_small(staged(later, "later-draws")), key, "left").drop(key)
-    spotted = free_name(matched.columns, "found")
-    return matched.withColumn(spotted, found).withColumns(
+    spotted, names, pattern = (free_name(matched.columns, k) for k in ("found", "names", "pattern"))
+    known = matched.withColumn(spotted, found).withColumn(names, F.expr(known_names(spotted))).withColumn(pattern, F.expr(private_pattern(names)))
+    known = known.withColumn(spotted, F.expr(f"if(size({names}) > 0, regexp_extract_all(text, {pattern}, 0), {spotted})"))
+    rebuilt = rebuilt.replace("found_", spotted).replace("names_", names).replace("pattern_", pattern)
+    return known.withColumns(
         {
-            "text": F.expr(f"if(size({spotted}) > 0, {rebuilt.replace('found_', spotted)}, text)"),
+            "text": F.expr(f"if(size({spotted}) > 0, {rebuilt}, text)"),
             "n_replaced": F.greatest(F.size(spotted), F.lit(0)),
         }
-    ).drop(spotted, again)
+    ).drop(spotted, names, pattern, again)
 
 
 def replace_in_documents(spark: SparkSession, tables_dir: str, secret: str = "corpus-surrogates") -> DataFrame:
