@@ -1,9 +1,7 @@
 """Passages that already stand earlier in the corpus, removed byte by byte.
 
-Prefix doubling names ever longer strings: the name of the 2n bytes at a position
-comes from the names of the n bytes there and n bytes on.  Spark sorts pairs of
-name and position, and what turns out unique drops out before longer strings are
-looked at.
+Every window of 100 bytes is named by a 64-bit hash, made within a task from the
+hashes of shorter strings in it.  Equal names mean equal windows.
 
 Sorting a name for every byte would take many times the corpus in shuffled data.
 Each run of neighbouring windows is therefore represented by its anchor, the
