@@ -16,6 +16,8 @@ from __future__ import annotations
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ ID_MASK = (1 << ID_BITS) - 1
 HELD_PHRASES = 1_200_000
 CONTAINER = 20_000
 # Words looked at together.
-SLICE = 250_000
+SLICE = 500_000
 # Size of the filter for frequent pairs: 8 MiB, however many there are.
 FILTER_BITS = 26
 
@@ -82,10 +84,13 @@ class PhraseTrie:
             deeper = np.isin(head, self.burst)
             head = np.where(deeper, head + words[:, 1], head)
             rest = np.where(deeper, rest & (1 << 2 * ID_BITS) - 1, rest)
+        order = np.lexsort((rest, head))
+        head, rest = head[order], rest[order]
+        first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (rest[1:] != rest[:-1]))[: len(head)])
         containers = self.containers
-        for h, r in zip(head.tolist(), rest.tolist()):
+        for h, r, n in zip(head[first].tolist(), rest[first].tolist(), np.diff(first, append=len(head)).tolist()):
             container = containers[h]
-            container[r] = container.get(r, 0) + 1
+            container[r] = container.get(r, 0) + n
 
     def burst_large(self) -> None:
         """Split containers of one first word that hold many longer phrases."""
@@ -96,28 +101,33 @@ class PhraseTrie:
         self.burst = np.concatenate([self.burst, np.array(large, np.int64)])
 
     def take(self, words: list[bytes], languages: list[str], keep: int) -> Iterator[pa.RecordBatch]:
-        """Remove the largest subtrees until ``keep`` phrases are left; each leaves as a sorted run."""
-        held = sum(map(len, self.containers.values()))
-        run: list[tuple[str, bytes, int]] = []
-        for h in sorted(self.containers, key=lambda h: -len(self.containers[h])):
-            if held <= keep:
-                break
-            container = self.containers.pop(h)
-            held -= len(container)
-            language, head = languages[h >> 2 * ID_BITS], [(h >> ID_BITS) & ID_MASK, h & ID_MASK]
-            for rest, count in container.items():
-                ids = [*head, rest >> 2 * ID_BITS, (rest >> ID_BITS) & ID_MASK, rest & ID_MASK]
-                run.append((language, b" ".join([words[i] for i in ids if i]), count))
-            if len(run) > SLICE:
-                yield as_batch(run)
-                run = []
-        yield as_batch(run)
-
-
-def as_batch(run: list[tuple[str, bytes, int]]) -> pa.RecordBatch:
-    run.sort()
-    languages, phrases, counts = zip(*run) if run else ((), (), ())
-    return pa.record_batch([pa.array(languages, pa.string()), pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
+        """Remove the largest subtrees until ``keep`` phrases are left; they leave as sorted runs."""
+        held, chosen = sum(map(len, self.containers.values())), list(self.containers)
+        if keep:
+            chosen.sort(key=lambda h: -len(self.containers[h]))
+            left = held - np.cumsum([len(self.containers[h]) for h in chosen])
+            chosen = chosen[: int(np.searchsorted(-left, -keep)) + 1]
+        named = sorted((h >> 2 * ID_BITS, b" ".join([words[i] for i in ((h >> ID_BITS) & ID_MASK, h & ID_MASK) if i]) + b" ", h) for h in chosen)
+        for language, heads in groupby(named, key=itemgetter(0)):
+            phrases, counts = [], []
+            for _, head, h in heads:
+                container = self.containers.pop(h)
+                for ids in sorted(container) if len(container) > 1 else container:
+                    last = ids >> 2 * ID_BITS
+                    if ids == last << 2 * ID_BITS:
+                        phrases.append(head + words[last])
+                    else:
+                        phrases.append(head + b" ".join([words[i] for i in (last, (ids >> ID_BITS) & ID_MASK, ids & ID_MASK) if i]))
+                    counts.append(container[ids])
+                if len(phrases) > SLICE:
+                    yield as_batch(languages[language], phrases, counts)
+                    phrases, counts = [], []
+            yield as_batch(languages[language], phrases, counts)
+
+
+def as_batch(language: str, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
+    languages = pa.repeat(pa.scalar(language, pa.string()), len(phrases))
+    return pa.record_batch([languages, pa.array(phrases, pa.binary()), pa.array(counts, pa.int64())], ["lang", "phrase", "a"])
 
 
 def pair_places(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -159,12 +169,24 @@ def sliced(texts: Iterator[tuple[str, bytes | None]], ids: WordIds) -> Iterator[
 
 
 def phrase_runs(docs: DataFrame, sizes: range, frequent_pairs: np.ndarray | None = None) -> DataFrame:
-    """Runs (lang, phrase, a) that together hold each phrase's count; the phrase of no words counts all words."""
+    """Runs (lang, phrase, a) that together hold the count of each phrase of one of ``sizes``.
+
+    Without ``frequent_pairs`` they also hold those of single words and, as the
+    phrase of no words, of all words.
+    """
     shared = None if frequent_pairs is None else docs.sparkSession.sparkContext.broadcast(frequent_pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = None if shared is None else shared.value
-        trie, ids, hashes, languages = PhraseTrie(), WordIds(), np.zeros(0, np.uint64), {}
+        trie, ids, hashes, languages, new = PhraseTrie(), WordIds(), np.zeros(0, np.uint64), {}, 0
+        seen: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(0, np.int64))
+
+        def words_seen() -> Iterator[pa.RecordBatch]:
+            for language, times in seen.items():
+                at = np.flatnonzero(times[1:]) + 1
+                yield as_batch(language, [b"", *(ids.words[i] for i in at)], [int(times[1:].sum()), *times[at].tolist()])
+            seen.clear()
+
         for batch in batches:
             for language, found in sliced(zip(batch["lang"].to_pylist(), (t.as_py() for t in batch["text"])), ids):
                 number = languages.setdefault(language, len(languages))
@@ -174,25 +196,36 @@ def phrase_runs(docs: DataFrame, sizes: range, frequent_pairs: np.ndarray | None
                     at = pair_places(hashes[found[:-1]], hashes[found[1:]]).astype(np.int64)
                     usable &= (pairs[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
                 else:
-                    yield as_batch([(language, b"", int((found > 0).sum()))])
+                    times = np.bincount(found, minlength=len(seen[language]))
+                    times[: len(seen[language])] += seen[language]
+                    seen[language] = times
                 for size in sizes:
-                    trie.add(number, windows(found, size, usable))
-                trie.burst_large()
-                if sum(map(len, trie.containers.values())) > HELD_PHRASES:
-                    yield from trie.take(ids.words, list(languages), HELD_PHRASES // 2)
+                    some = windows(found, size, usable)
+                    trie.add(number, some)
+                    new += len(some)
+                if new > HELD_PHRASES // 2:  # no more than so many can have been added
+                    new = 0
+                    trie.burst_large()
+                    if sum(map(len, trie.containers.values())) > HELD_PHRASES // 2:
+                        yield from trie.take(ids.words, list(languages), HELD_PHRASES // 4)
             if len(ids.words) > ID_MASK // 2:
+                yield from words_seen()
                 yield from trie.take(ids.words, list(languages), 0)
                 trie, ids, hashes = PhraseTrie(), WordIds(), np.zeros(0, np.uint64)
+        yield from words_seen()
         yield from trie.take(ids.words, list(languages), 0)
 
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(count, "lang string, phrase binary, a long")
 
 
-def merge_runs(runs: DataFrame, least: int) -> DataFrame:
-    """Total count of each phrase that has at least ``least``, merged by the phrases' first two words."""
+def merge_runs(runs: DataFrame, least: int, longer: bool = False) -> DataFrame:
+    """Total count of each phrase that has at least ``least``, merged by the phrases' first two words.
+
+    ``longer`` says that phrases have more than these.
+    """
     runs = runs.select("lang", F.col("phrase").cast("string").alias("phrase"), "a")
-    runs = runs.withColumn("head", F.substring_index("phrase", " ", 2)).repartition("lang", "head")
+    runs = runs.withColumn("head", F.substring_index("phrase", " ", 2) if longer else F.lit(None)).repartition("lang", "head" if longer else "phrase")
     merged = runs.groupBy("lang", "head", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
     return merged.select("lang", "phrase", "a", F.when(F.col("phrase") == "", 0).otherwise(F.regexp_count("phrase", F.lit(" ")) + 1).alias("size"))
 
@@ -217,8 +250,8 @@ def pair_filter(pairs: DataFrame) -> np.ndarray:
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     """Rows (lang, phrase, a, size) of all phrases of up to four words that occur ``least`` times or more."""
     docs = docs.select("lang", "text")
-    short = staged(merge_runs(phrase_runs(docs, range(1, 3)), least), "word-pairs")
-    long = merge_runs(phrase_runs(docs, range(3, LONGEST + 1), pair_filter(short.where("size = 2"))), least)
+    short = staged(merge_runs(phrase_runs(docs, range(2, 3)), least), "word-pairs")
+    long = merge_runs(phrase_runs(docs, range(3, LONGEST + 1), pair_filter(short.where("size = 2"))), least, longer=True)
     return short.union(staged(long, "longer-phrases"))
 
 
