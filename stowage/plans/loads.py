@@ -263,7 +263,10 @@ def ingest_from_spec(spark: SparkSession, tables_dir: str, run_id: int | None =
     ws = Workspace(spark, "ingest_from_spec")
     table = ws.table(jobs.safe_name(job.table))
     if job.is_update:
-        tables.create_from(L.account_master, table, [p for p in job.partition if p in L.account_master.columns])
+        # Stored rows have no stamps yet; those that the run touches get them.
+        unstamped = {name: F.lit(None).cast("string") for name, _ in job.stamps if name not in L.account_master.columns}
+        partition_by = [p for p in job.partition if p in L.account_master.columns] or [name for name, _ in job.stamps]
+        tables.create_from(L.account_master.withColumns(unstamped), table, partition_by)
     jobs.run_job(spark, job, L, run_time, env, ws.dir("journal"), lambda _: table)
     return spark.table(table)
 

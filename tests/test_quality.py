@@ -154,3 +154,16 @@ def test_rejected_lines_are_kept_in_a_table(spark, small_dir):
     table = reports.quarantine_json_lines(spark, small_dir)
     assert_same_rows(table.collect(), quality.quarantine_json(landing(spark, small_dir).json_lines).collect())
     assert any(t.name == "quarantine" for d in spark.catalog.listDatabases("stowage_json_lines*") for t in spark.catalog.listTables(d.name))
+
+
+def test_lines_that_close_an_array_they_did_not_open_are_no_json(spark):
+    from pyspark.sql import functions as F
+
+    from stowage.sources import json_lines
+
+    good = ['{"acct_id":2,"tags":["]"]}', '[{"acct_id":1},{"acct_id":2}]', '{"end":1,"line":2}', "0"]
+    bad = ['{"acct_id":2},0]', '{"acct_id":2},0] tail', '{"acct_id":2}]', '{"acct_id":2},{"acct_id":3}]', '0,"end":0}]', '[1],"end":0} x', '{"a":1}}']
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    assert [r[0] for r in lines.select(json_lines.is_json(F.col("line"))).collect()] == [True] * len(good) + [False] * len(bad)
+    rows = json_lines.scan_json(lines.where("line like '%,0]'").selectExpr("1L as file_id", "1L as line_no", "line")).collect()
+    assert [tuple(r) for r in rows] == [(1, 1, *[None] * 9)]

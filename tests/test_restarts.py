@@ -1,11 +1,14 @@
 """Job descriptions run over real files, and loads that stop and go on.  All rows are made up."""
 
+import dataclasses
 import datetime as dt
 import json
 
 import pytest
 from helpers import assert_same_rows
+from pyspark.sql import functions as F
 
+from stowage.operators import merge
 from stowage.plans import jobs, loads, merges
 from stowage.plans.feed import landing
 from stowage.session import Workspace
@@ -67,7 +70,9 @@ def test_a_logged_run_loads_its_files(spark, small_dir):
         got = loads.ingest_from_spec(spark, small_dir, run_id)
         rows = jobs.read_job_source(spark, job, L)
         if is_update:
-            assert got.count() >= L.account_master.count()
+            stored, key, names = L.account_master, job.update_key, L.account_master.columns
+            expected = merge.merge_coalesce(stored, rows, key)
+            assert_same_rows(got.select(*[c for c in names if c not in dict(job.stamps)]).collect(), expected.select(*[c for c in names if c not in dict(job.stamps)]).collect())
         else:
             assert_same_rows(got.select(*rows.columns).collect(), rows.collect())
 
@@ -136,3 +141,16 @@ def test_a_stopped_stream_batch_is_applied_again(spark, monkeypatch):
                     state.apply(batch)
         state.apply(batch)
     assert_same_rows(state.result().select("id", "name", "note").collect(), [(1, "late", "n"), (2, "b", "y"), (3, "new", "m"), (None, "loose", None)])
+
+
+def test_an_updating_run_stamps_the_rows_it_touches(spark, small_dir, monkeypatch):
+    run_id, job = first_runs(spark, small_dir)[True]
+    stamped = dataclasses.replace(job, partition=(), stamps=(("load_day", "D{yyyyMMdd}"), ("origin", "core")))
+    monkeypatch.setattr(jobs, "parse_job", lambda *_: stamped)
+    L = landing(spark, small_dir)
+    got = loads.ingest_from_spec(spark, small_dir, run_id)
+    pairs = merge.pair_by_key(L.account_master, jobs.read_job_source(spark, stamped, L), "acct_id")
+    day = L.load_runs.where(F.col("run_id") == run_id).select(F.date_format("run_time", "yyyyMMdd")).first()[0]
+    fresh = F.col(merge.OUTCOME) != merge.KEPT
+    expected = pairs.select(*merge.coalesce_columns(L.account_master.columns), F.when(fresh, F.lit(day)), F.when(fresh, F.lit("core")))
+    assert_same_rows(got.select(*L.account_master.columns, "load_day", "origin").collect(), expected.collect())

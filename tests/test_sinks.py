@@ -185,3 +185,14 @@ def test_upsert_restarts_after_a_stop_while_staging(spark, tmp_path, monkeypatch
                 upserts.upsert(spark, ws.table("t"), source, "k", str(tmp_path), run_id="run")
     upserts.upsert(spark, ws.table("t"), source, "k", str(tmp_path), run_id="run")
     assert set(map(tuple, spark.table(ws.table("t")).select("k", "v", "p").collect())) == expected
+
+
+def test_upserts_read_only_touched_partitions(spark):
+    ws = Workspace(spark, "pruned")
+    table = ws.table("parts")
+    rows = [(i, f"s{i % 4}", f"r{i % 3}" if i % 5 else None) for i in range(60)]
+    tables.create_from(spark.createDataFrame(rows, "id bigint, status string, region string"), table, ["status", "region"])
+    touched = spark.createDataFrame([("s1", "r1"), ("s1", None)], "status string, region string")
+    kept = upsert.rows_in_partitions(spark.table(table), touched, ["status", "region"])
+    assert_same_rows(kept.collect(), [r for r in rows if r[1] == "s1" and r[2] in ("r1", None)])
+    assert 0 < len(kept.inputFiles()) < len(spark.table(table).inputFiles()) / 2
