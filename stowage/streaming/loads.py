@@ -19,7 +19,7 @@ ORDER = ("_listed", "file_date", "landed_at", "file_id", "line_no")
 BUCKET = "_bucket"
 
 
-def _lines_of(lines: DataFrame, listing: DataFrame) -> DataFrame:
+def lines_of(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """The listed files' lines.
 
     Files that land together have ids close to each other: their range lets the
@@ -33,7 +33,7 @@ def typed_rows(text_lines: DataFrame):
     """Handler: scan_typed rows (with file_id, line_no) of the batch's new files."""
 
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
-        return delimited.scan_typed(_lines_of(text_lines, listing), listing)
+        return delimited.scan_typed(lines_of(text_lines, listing), listing)
 
     return handle
 
@@ -43,7 +43,7 @@ def json_rows(spark: SparkSession, json_table: DataFrame, sample: str = json_lin
     schema = json_lines.schema_from_example(spark, sample)
 
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
-        return json_lines.parse_json_lines(_lines_of(json_table, listing), schema)
+        return json_lines.parse_json_lines(lines_of(json_table, listing), schema)
 
     return handle
 
@@ -52,7 +52,7 @@ def quarantine_rows(text_lines: DataFrame):
     """Handler: malformed delimited records of the batch's new files."""
 
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
-        return quality.quarantine_delimited(quality.classified_lines(_lines_of(text_lines, listing), listing))
+        return quality.quarantine_delimited(quality.classified_lines(lines_of(text_lines, listing), listing))
 
     return handle
 
@@ -61,7 +61,7 @@ def metrics_rows(text_lines: DataFrame):
     """Handler: one reconciliation row per new delimited file."""
 
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
-        return quality.reconcile_files(quality.classified_lines(_lines_of(text_lines, listing), listing))
+        return quality.reconcile_files(quality.classified_lines(lines_of(text_lines, listing), listing))
 
     return handle
 
@@ -70,7 +70,7 @@ def ordered_typed_rows(text_lines: DataFrame):
     """Handler: typed change rows with their file's ordering columns (a change log)."""
 
     def handle(listing: DataFrame, batch_id: int) -> DataFrame:
-        rows = delimited.scan_typed(_lines_of(text_lines, listing), listing)
+        rows = delimited.scan_typed(lines_of(text_lines, listing), listing)
         order = listing.select("file_id", "file_date", "landed_at", F.col("path").isNotNull().cast("int").alias("_listed"))
         return rows.join(order, "file_id", "left")
 
