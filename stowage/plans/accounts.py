@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.types import FEED_FIELDS
-from stowage.operators import intervals, similar, totals
+from stowage.operators import drift, intervals, quality, similar, totals
 from stowage.operators.merge import merge_latest
 from stowage.operators.ordering import number_rows
-from stowage.plans.feed import FILE_ORDER, PARTITIONS, UPDATE_KEY, json_changes, landing, staged, typed_changes, with_file_order
+from stowage.plans.feed import FILE_ORDER, PARTITIONS, UPDATE_KEY, change_rows, json_changes, landing, staged, typed_changes, with_file_order
 from stowage.plans.merges import build_account_history, merge_latest_wins, ordered_changes
 from stowage.session import Workspace
-from stowage.sinks import tables
+from stowage.sinks import clustering, tables
+from stowage.sources import delimited
 
 HISTORY_ONLY = ("valid_from", "branch", "tier", "risk", "rate", "score", "flags", "opened")
 # A real time, down to the second, as documents write it.
 DOCUMENT_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
 BALANCE = "balance"
+DRIFT_FIELDS = ("balance", "rate", "score")
+LOOKUPS = ("acct_id", "branch", "opened")
 
 
 def enrich_documents_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,3 +111,33 @@ def near_holder_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     for i in (1, 2):
         pairs = pairs.join(counts.toDF(f"name_{i}", f"n_accounts_{i}"), f"name_{i}")
     return pairs.select("name_1", "name_2", "n_edits", "n_accounts_1", "n_accounts_2")
+
+
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries whose balances, rates or scores lie unusually high or low against all earlier days."""
+    L = landing(spark, tables_dir)
+    ws = Workspace(spark, "delivery_drift")
+    fields = ", ".join(f"'{f}', double({f})" for f in DRIFT_FIELDS)
+    values = typed_changes(L).selectExpr("file_id", f"stack({len(DRIFT_FIELDS)}, {fields}) as (field, value)")
+    table = ws.table("value_sketches")
+    tables.create_from(drift.value_sketches(values), table)
+    dated = spark.table(table).join(L.landed_files.select("file_id", "file_date"), "file_id", "left")
+    return drift.shifted_files(dated, "file_date")
+
+
+def cluster_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The appended account table laid out for lookups by account, branch or opening date, and the files that these open."""
+    ws = Workspace(spark, "cluster_table")
+    table = ws.table("acct_landing")
+    tables.append(change_rows(landing(spark, tables_dir)), table)
+    clustering.cluster(spark, table, LOOKUPS, ws.dir("versions"))
+    return clustering.files_read(spark, table, LOOKUPS)
+
+
+def propose_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each source and field, the narrowest declared type that nearly all delivered tokens fit."""
+    L = landing(spark, tables_dir)
+    source = F.regexp_extract("path", r"(?s)^.*?/acct/([^/]*)/", 1)
+    sources = L.landed_files.select("file_id", F.nullif(source, F.lit("")).alias("source"))
+    tokens = delimited.scan_delimited(L.text_lines, L.landed_files).join(sources, "file_id", "left")
+    return quality.fitting_types(tokens, ["source"], FEED_FIELDS)

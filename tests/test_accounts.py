@@ -175,3 +175,66 @@ def test_near_names_of_all_kinds(spark):
                 and 1 <= (n := edits(a, b)) <= (2 if min(len(a), len(b)) >= 10 else 1)]
     got = near_names(spark.createDataFrame([(n,) for n in names], "name string"), "name").collect()
     assert_same_rows(got, [*expected, ("zz" * 3000, "zz" * 3000 + "a", 1)])
+
+
+def test_drift_equals_ranks_among_all_earlier_values(spark, tables_dir):
+    dates = {f["file_id"]: f["file_date"] for f in brute.rows(tables_dir, "landed_files")}
+    values = defaultdict(lambda: defaultdict(list))
+    for r in brute.scan_typed(tables_dir):
+        for field in accounts.DRIFT_FIELDS:
+            v = r[2 + brute.FIELDS.index(field)]
+            if v is not None and math.isfinite(v):
+                values[field][r[0]].append(v)
+    got = {(r.field, r.file_id): r for r in accounts.delivery_drift(spark, tables_dir).collect()}
+    assert set(got) == {(field, i) for field, files in values.items() for i in files}
+    for (field, i), r in got.items():
+        own, day = values[field][i], dates.get(i) or EARLY
+        assert r.n_values == len(own) and r.median in own
+        assert max(sum(v < r.median for v in own), sum(v > r.median for v in own)) <= 0.51 * len(own)
+        earlier = [v for j, some in values[field].items() if (dates.get(j) or EARLY) < day for v in some]
+        if not earlier:
+            assert r.shift is None and not r.drifted
+            continue
+        shift = (sum(v < r.median for v in earlier) + sum(v == r.median for v in earlier) / 2) / len(earlier)
+        assert abs(r.shift - shift) <= 0.02 and r.drifted == (r.shift < 0.25 or r.shift > 0.75)
+
+
+def test_clustered_table_keeps_rows_and_opens_few_files(spark, tables_dir):
+    from stowage.plans import loads
+    from stowage.session import Workspace
+    from stowage.sinks import clustering, tables
+
+    rows = loads.ingest_delimited_append(spark, tables_dir)
+    ws = Workspace(spark, "clustered")
+    tables.create_from(rows, ws.table("accounts"))
+    clustering.cluster(spark, ws.table("accounts"), accounts.LOOKUPS, ws.dir("versions"))
+    after = spark.table(ws.table("accounts"))
+    assert_same_rows(after.collect(), rows.collect())
+    files = defaultdict(list)
+    for r in after.select("_metadata.file_path", *accounts.LOOKUPS).collect():
+        files[r[0]].append(r[1:])
+    assert 64 <= len(files) <= 128 and max(map(len, files.values())) <= 2 * rows.count() / len(files)
+    for i, r in enumerate(clustering.files_read(spark, ws.table("accounts"), accounts.LOOKUPS).collect()):
+        held = [[v[i] for v in some if v[i] is not None] for some in files.values()]
+        ends = [(min(h), max(h)) for h in held if h]
+        opened = [sum(a <= v <= b for a, b in ends) for h in held for v in h]
+        assert (r.column_name, r.n_files) == (accounts.LOOKUPS[i], len(files)) and r.files_read == pytest.approx(sum(opened) / len(opened))
+        assert r.files_read <= len(files) / 2
+
+
+def test_proposed_types_fit_the_tokens(spark, tables_dir):
+    kinds = {"boolean": ("bool",), "byte": ("int", 8), "tinyint": ("int", 16), "int": ("int", 32), "bigint": ("int", 64), "double": ("double",), "date": ("ts",)}
+    sources = {f["file_id"]: f["path"].split("/acct/", 1)[1].split("/")[0] if "/acct/" in f["path"] else None for f in brute.rows(tables_dir, "landed_files")}
+    tokens = defaultdict(list)
+    for r in brute.scan_delimited(tables_dir):
+        for field, token in zip(brute.FIELDS, r[2:]):
+            tokens[sources.get(r[0]), field] += [] if token is None else [token]
+    expected = []
+    for (source, field), some in tokens.items():
+        found = ("string", len(some), 0)
+        for name, kind in reversed(kinds.items()):
+            misfits = sum(brute.convert(t, kind) is None for t in some)
+            if some and 100 * misfits <= 5 * len(some):
+                found = (name, len(some), misfits)
+        expected.append((source, field, *found))
+    assert_same_rows(accounts.propose_field_types(spark, tables_dir).collect(), expected)
