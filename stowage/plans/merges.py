@@ -67,7 +67,7 @@ def replay_change_files(spark: SparkSession, tables_dir: str, run_id: str | None
     log_table = ws.table("change_log")
     # Parse the change files once; each step then reads its own file's rows.
     changes = staged(ordered_changes(L).sortWithinPartitions("file_id", "line_no"), f"{attempt}/ordered_changes")
-    replay.commit_steps(spark, changes, steps, log_table)
+    replay.commit_files(spark, changes, steps, log_table)
     log = spark.table(log_table)
     table = ws.table("accounts")
     if not tables.table_exists(spark, table):

@@ -1,11 +1,11 @@
 """Backfill: apply change files one at a time, in business order, resumably.
 
 Each file's change rows are committed on their own, as one partition of a
-change log keyed by step, before the next file is applied; the table after
-step k is the stored rows merged with log steps 1..k (per key and column the
-latest non-NULL value wins).  A stopped backfill resumes at the first step
-with no committed partition, and re-committing a step replaces it, so no file
-is applied twice.  The audit after each step is derived from the log with
+change log keyed by file, before the next file is applied; the table after
+a file is the stored rows merged with the log so far (per key and column the
+latest non-NULL value wins).  A stopped backfill resumes at the first file
+with no committed partition, also if older files have landed since, and
+committing a file again replaces it, so no file is applied twice.  The audit after each step is derived from the log with
 aggregates and running sums, and the final table is materialized once.
 """
 
@@ -21,30 +21,31 @@ from stowage.operators.ordering import running_sums
 from stowage.sinks.tables import create_table, overwrite_partitions, table_exists
 
 STEP = "step"
+# The log's partition column: the file whose rows a partition holds.
+APPLIED = "applied_file"
 
 
-def committed_steps(spark: SparkSession, log_table: str) -> set[int]:
+def committed_files(spark: SparkSession, log_table: str) -> set[int]:
     return {int(r.partition.split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {log_table}").collect()}
 
 
-def commit_steps(
+def commit_files(
     spark: SparkSession, changes: DataFrame, steps: DataFrame, log_table: str, files_per_commit: int = 1
 ) -> None:
-    """Commit each pending file's change rows as log partition ``step``, in step order."""
+    """Commit each pending file's change rows as a log partition, in step order."""
+    changes = changes.withColumn(APPLIED, F.col("file_id"))
     if not table_exists(spark, log_table):
-        create_table(spark, log_table, changes.withColumn(STEP, F.lit(0)).schema, [STEP])
-    done = committed_steps(spark, log_table)
-    schedule = [(r[STEP], r.file_id) for r in steps.select(STEP, "file_id").orderBy(STEP).collect()]
-    pending = [(s, f) for s, f in schedule if s not in done]
+        create_table(spark, log_table, changes.schema, [APPLIED])
+    done = committed_files(spark, log_table)
+    pending = [r.file_id for r in steps.select(STEP, "file_id").orderBy(STEP).collect() if r.file_id not in done]
     for i in range(0, len(pending), files_per_commit):
-        chunk = pending[i : i + files_per_commit]
-        step_of = F.create_map(*[x for s, f in chunk for x in (F.lit(f), F.lit(s))])
-        batch = changes.where(F.col("file_id").isin([f for _, f in chunk])).withColumn(STEP, step_of[F.col("file_id")])
+        batch = changes.where(F.col("file_id").isin(pending[i : i + files_per_commit]))
         overwrite_partitions(batch, log_table, balance=files_per_commit > 1)
 
 
 def replay_audit(base: DataFrame, log: DataFrame, steps: DataFrame, key: str) -> DataFrame:
     """Rows and distinct keys of the table after every step."""
+    log = log.join(steps.select("file_id", STEP), "file_id")
     n_rows = base.count()
     base_keys = base.where(F.col(key).isNotNull()).select(key).distinct()
     n_keys = base_keys.count()

@@ -21,11 +21,14 @@ LINE_TABLES = ("text_lines", "json_lines")
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a table read as one split, which a single task would parse.
+    """Round-robin a table with fewer splits than cores, so that all of them parse it.
 
-    Only such a table is shuffled, so never more than the bytes of one split.
+    Spark cuts larger tables into one split for each core at least; only tables
+    under 4 MB a core (``spark.sql.files.openCostInBytes``) have fewer.  Several
+    of their splits may also lie in one row group, which a single task reads.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_landing(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -154,3 +154,19 @@ def test_an_updating_run_stamps_the_rows_it_touches(spark, small_dir, monkeypatc
     fresh = F.col(merge.OUTCOME) != merge.KEPT
     expected = pairs.select(*merge.coalesce_columns(L.account_master.columns), F.when(fresh, F.lit(day)), F.when(fresh, F.lit("core")))
     assert_same_rows(got.select(*L.account_master.columns, "load_day", "origin").collect(), expected.collect())
+
+
+def test_a_backfill_goes_on_after_an_older_file_landed(spark):
+    ws = Workspace(spark, "backfill")
+    changes = spark.createDataFrame([(f, f * 10) for f in (1, 2, 3, 4)], "file_id bigint, id bigint")
+    base = spark.createDataFrame([(10,)], "id bigint")
+
+    def steps(*files):
+        return spark.createDataFrame(list(enumerate(files, 1)), "step int, file_id bigint")
+
+    replay.commit_files(spark, changes, steps(2, 4), ws.table("log"))
+    late = steps(1, 2, 3, 4)  # files 1 and 3 belong before the applied ones
+    replay.commit_files(spark, changes, late, ws.table("log"))
+    log = spark.table(ws.table("log"))
+    assert_same_rows(log.select("file_id", "id").collect(), changes.collect())
+    assert_same_rows(replay.replay_audit(base, log, late, "id").collect(), [(1, 1, 1, 1), (2, 2, 2, 2), (3, 3, 3, 3), (4, 4, 4, 4)])
