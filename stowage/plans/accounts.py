@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.types import FEED_FIELDS
-from stowage.operators import drift, intervals, quality, similar, totals
+from stowage.operators import dependencies, drift, intervals, quality, similar, totals
 from stowage.operators.merge import merge_latest
 from stowage.operators.ordering import number_rows
 from stowage.plans.feed import FILE_ORDER, PARTITIONS, UPDATE_KEY, change_rows, json_changes, landing, staged, typed_changes, with_file_order
@@ -141,3 +141,13 @@ def propose_field_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     sources = L.landed_files.select("file_id", F.nullif(source, F.lit("")).alias("source"))
     tokens = delimited.scan_delimited(L.text_lines, L.landed_files).join(sources, "file_id", "left")
     return quality.fitting_types(tokens, ["source"], FEED_FIELDS)
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the stored table that determine others; rows that break a rule go to a side table."""
+    ws = Workspace(spark, "column_dependencies")
+    stored = landing(spark, tables_dir).account_master.select(*FEED_FIELDS)
+    found = dependencies.column_rules(stored)
+    tables.create_from(dependencies.breaking_rows(stored, [(x, a) for x, a, breaking, _ in found if breaking]), ws.table("breaking_rows"))
+    rows = [(",".join(FEED_FIELDS[c] for c in x), FEED_FIELDS[a], *counts) for x, a, *counts in found]
+    return spark.createDataFrame(rows, "determinant string, dependent string, n_breaking bigint, n_repeated bigint")

@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
@@ -238,3 +238,29 @@ def test_proposed_types_fit_the_tokens(spark, tables_dir):
                 found = (name, len(some), misfits)
         expected.append((source, field, *found))
     assert_same_rows(accounts.propose_field_types(spark, tables_dir).collect(), expected)
+
+
+def test_column_rules_equal_a_search_of_all_sets(spark, tables_dir):
+    from stowage.operators import dependencies
+
+    names = ["branch", "tier", "risk", "balance", "active", "status", "region"]
+    table = spark.read.parquet(f"{tables_dir}/account_master.parquet").select(*names)
+    rows = [tuple("NaN" if v != v else v for v in r) for r in table.collect()]
+    expected, held = [], defaultdict(list)
+    for size in range(len(names)):
+        for x in combinations(range(len(names)), size):
+            for a in set(range(len(names))) - set(x):
+                if any(h <= set(x) for h in held[a]):
+                    continue
+                groups = defaultdict(Counter)
+                for r in rows:
+                    groups[tuple(r[c] for c in x)][r[a]] += 1
+                breaking = sum(sum(g.values()) - max(g.values()) for g in groups.values())
+                if breaking <= 0.01 * len(rows):
+                    expected.append((x, a, breaking, sum(n for g in groups.values() if (n := sum(g.values())) > 1)))
+        for x, a, *_ in expected:
+            held[a].append(set(x))
+    rules = dependencies.column_rules(table)
+    assert sorted(rules) == sorted(expected)
+    broken = dependencies.breaking_rows(table, [r[:2] for r in rules]).groupBy("determinant", "dependent").count().collect()
+    assert sorted(map(tuple, broken)) == sorted((",".join(names[c] for c in x), names[a], n) for x, a, n, _ in rules if n)
