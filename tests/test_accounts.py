@@ -9,7 +9,7 @@ from itertools import combinations
 
 import brute
 import pytest
-from helpers import assert_same_rows, norm
+from helpers import assert_same_rows
 
 from stowage.plans import accounts, merges
 from stowage.plans.feed import landing
@@ -125,7 +125,7 @@ def test_a_retracted_delivery_leaves_no_trace(spark, tables_dir):
     expected = merge_latest(L.account_master, others, "acct_id", FILE_ORDER).collect()
     got = accounts.retract_delivery(spark, tables_dir).collect()
     assert_same_rows(got, expected)
-    assert norm(len(got)) < merges.merge_latest_wins(spark, tables_dir).count()
+    assert len(got) < merges.merge_latest_wins(spark, tables_dir).count()
 
 
 def test_similar_deliveries_equal_whole_sets(spark, tables_dir):
