@@ -2,9 +2,11 @@
 
 A minimum-covariance-determinant estimate describes the usual statistics of each
 language and source: starting at the medians, concentration steps refit centre
-and covariance to the half of the rows that lies closest, so that junk, being a
-minority, doesn't shape what counts as usual.  Texts at a large Mahalanobis
-distance are rejected.  Every step aggregates all rows of the corpus.
+and covariance to the 60 % of the rows that lie closest, so that junk, being a
+minority, doesn't shape what counts as usual.  An estimate is drawn towards that
+of its language, and that one towards the whole corpus's, the more the fewer rows
+it has.  Texts at a large Mahalanobis distance are rejected.  Every step
+aggregates all rows of the corpus.
 """
 
 from __future__ import annotations
@@ -32,11 +34,13 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 PARTS = 256
 # Share of the rows each concentration step refits to, and number of steps.
 CORE, STEPS = 0.6, 4
+# How much wider four normal variables spread than the closest 60 % of their rows.
+WHOLE_SPREAD = 1.82
 # Spread that each transformed statistic is granted at least: most clean texts
 # have no symbols or repeated lines at all.
 LEAST_SPREAD = (0.12, 0.25, 0.12, 0.12)
-# Sources with fewer rows are described together with others of their language.
-POOL_ROWS = 200
+# Rows that the estimate above (of the language or the corpus) counts for in another.
+PRIOR_ROWS = 50
 # One clean text in so many may be rejected, were the statistics normal.
 REJECT_ONE_IN = 1_000_000
 
@@ -82,13 +86,21 @@ def _transformed() -> Column:
 
 @F.pandas_udf(T.StructType([T.StructField(c, T.ArrayType(T.DoubleType())) for c in ("center", "inverse")]))
 def refit(n: pd.Series, sums: pd.Series, products: pd.Series) -> pd.DataFrame:
-    """Centre and inverse covariance from counts, sums and sums of products."""
+    """Centre and inverse covariance from counts, sums and sums of products of the corpus, the language and the source."""
     out = []
-    for count, s, p in zip(n, sums, products):
-        center = np.array(s) / count
-        covariance = np.array(p).reshape(len(s), -1) / count - np.outer(center, center)
-        covariance[np.diag_indices(len(s))] += (np.array(LEAST_SPREAD) * PARTS) ** 2
-        out.append((center, np.linalg.inv(covariance).ravel()))
+    for levels in zip(n, sums, products):
+        center = covariance = None
+        for count, s, p in zip(*levels):
+            own = np.array(s) / count
+            spread = WHOLE_SPREAD * (np.array(p).reshape(len(s), -1) / count - np.outer(own, own))
+            if center is None:
+                center, covariance = own, spread
+                continue
+            weight, off = count / (count + PRIOR_ROWS), own - center
+            covariance = weight * spread + (1 - weight) * covariance + weight * (1 - weight) * np.outer(off, off)
+            center = center + weight * off
+        floor = np.diag((np.array(LEAST_SPREAD) * PARTS) ** 2)
+        out.append((center, np.linalg.inv(covariance + floor).ravel()))
     return pd.DataFrame(out, columns=["center", "inverse"])
 
 
@@ -99,20 +111,18 @@ def _distance() -> Column:
     return sum(off[i] * off[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d))
 
 
-def pool_sources(rows: DataFrame) -> DataFrame:
-    """Which pool (column ``pool``) describes each language and source (``l``, ``s``); small sources share one."""
-    sizes = staged(rows.groupBy("lang", "source").count(), "source-rows")
-    own = F.col("count") >= POOL_ROWS
-    rest = sizes.where(~own).groupBy(F.col("lang").alias("l")).agg(F.sum("count").alias("rest"))
-    joined = sizes.join(rest, F.col("lang").eqNullSafe(F.col("l")), "left")
-    shared = F.coalesce(F.col("rest") >= POOL_ROWS, F.lit(False))
-    pool = F.when(own, F.to_json(F.struct("lang", "source"))).when(shared, F.to_json(F.struct("lang"))).otherwise("")
-    return broadcast_if_small(staged(joined.select(F.col("lang").alias("l"), F.col("source").alias("s"), pool.alias("pool")), "pools"))
+def pools() -> list[Column]:
+    """The pools that a row belongs to: the corpus, its language, and its language and source."""
+    return [F.lit("corpus"), *(F.concat(F.lit(f"{len(by)} "), F.to_json(F.struct(*by))) for by in (["lang"], ["lang", "source"]))]
 
 
 def fit_usual(rows: DataFrame) -> DataFrame:
-    """Rows (pool, center, inverse) from rows (pool, x), by concentration steps over all rows."""
+    """Rows (pool, center, inverse) from rows (lang, source, x), by concentration steps over all rows."""
     d = len(LEAST_SPREAD)
+    above = F.explode(F.transform(F.sequence(F.lit(1), F.lit(3)), lambda i: F.slice("pools", F.lit(1), i))).alias("above")
+    lines = rows.groupBy("lang", "source").agg(F.array(*pools()).alias("pools")).select(above).distinct()
+    lines = staged(lines.select(F.element_at("above", -1).alias("member"), F.posexplode("above").alias("level", "pool")), "pools")
+    rows = rows.select("x", F.explode(F.array(*pools())).alias("pool"))
     medians = rows.groupBy("pool").agg(*(F.percentile(F.col("x")[i], F.lit(0.5)).alias(f"m{i}") for i in range(d)))
     start = [1 / (4 * (s * PARTS) ** 2) if i == j else 0.0 for i, s in enumerate(LEAST_SPREAD) for j in range(d)]
     model = medians.select("pool", F.array(*(f"m{i}" for i in range(d))).alias("center"), F.array(*map(F.lit, start)).alias("inverse"))
@@ -123,8 +133,11 @@ def fit_usual(rows: DataFrame) -> DataFrame:
         core = far.join(broadcast_if_small(reach), "pool").where("far <= ceil(reach)")
         sums = F.array(*(F.sum(F.col("x")[i]).cast("double") for i in range(d)))
         products = F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]).cast("double") for i in range(d) for j in range(d)))
-        fitted = core.groupBy("pool").agg(F.count(F.lit(1)).alias("n"), sums.alias("s"), products.alias("p"))
-        model = fitted.select("pool", refit("n", "s", "p").alias("fit")).select("pool", "fit.*")
+        fitted = staged(core.groupBy("pool").agg(F.count(F.lit(1)).alias("n"), sums.alias("s"), products.alias("p")), "core-sums")
+        levels = lines.join(broadcast_if_small(fitted), "pool").groupBy(F.col("member").alias("pool")).agg(
+            F.sort_array(F.collect_list(F.struct("level", "n", "s", "p"))).alias("levels")
+        )
+        model = levels.select("pool", refit("levels.n", "levels.s", "levels.p").alias("fit")).select("pool", "fit.*")
     return staged(model, "usual-statistics")
 
 
@@ -146,12 +159,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "lang", "source", statistics("text").alias("stats")).select("doc_id", "lang", "source", "stats.*")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = staged(rows.withColumn("base_failed", failed).withColumn("x", _transformed()), "text-statistics")
-    usable = rows.where("not base_failed")
-    pools = pool_sources(usable)
-    same = rows["lang"].eqNullSafe(pools["l"]) & rows["source"].eqNullSafe(pools["s"])
-    usual = broadcast_if_small(fit_usual(staged(usable.join(pools, same).select("pool", "x"), "pooled")))
-    judged = rows.join(pools, same, "left").join(usual, "pool", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= distance_limit(), F.lit(True))
+    usual = broadcast_if_small(fit_usual(rows.where("not base_failed").select("lang", "source", "x")))
+    judged = rows.withColumn("pool", pools()[-1]).join(usual, "pool", "left").withColumn("distance", F.when(~F.col("base_failed"), _distance()))
+    kept = ~F.col("base_failed") & (F.col("distance") <= distance_limit())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance"
     )
