@@ -36,30 +36,31 @@ def _text_key(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias(KEY[0]), F.hash(text).alias(KEY[1])]
 
 
-def phrases(benchmark: DataFrame, words: int) -> DataFrame:
-    """Rows (item, words, start, phrase): each run of ``words`` terms, or a shorter item whole."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), terms(F.col("text")).alias("words"))
-    last = F.greatest(F.size("words") - words, F.lit(0))
-    starts = items.where(F.size("words") > 0).distinct().withColumn("start", F.explode(F.sequence(F.lit(0), last)))
-    return starts.withColumn("phrase", F.slice("words", F.col("start") + 1, F.lit(words)))
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """Rows (item, body, words): each item's terms once, ``body`` telling apart texts with equal ids."""
+    words = terms(F.col("text"))
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), words.alias("words")).where(F.size("words") > 0)
+    return items.distinct().select("item", F.xxhash64("words").alias("body"), "words")
 
 
-def rarest_pairs(runs: DataFrame, docs: DataFrame) -> DataFrame:
+def rarest_pairs(items: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """For each phrase, its two rarest terms in the training texts and where they stand in the item.
 
-    Terms that no text has are passed over: the phrase can't occur then, but a copy
-    with those words changed can.  Phrases left with one place of many are left out.
+    A phrase is a run of ``words`` terms, or a shorter item whole.  Terms that no
+    text has are passed over: the phrase can't occur then, but a copy with those
+    words changed can.  Phrases left with one place of many are left out.
     """
-    vocabulary = staged(runs.select(F.explode("phrase").alias("term")).distinct(), "benchmark-terms")
+    placed = staged(items.select("item", "body", F.size("words").alias("size"), F.posexplode("words").alias("at", "term")), "benchmark-terms")
+    vocabulary = staged(placed.select("term").distinct(), "benchmark-vocabulary")
     found = docs.select(F.explode(terms(F.col("text"))).alias("term")).join(broadcast_if_small(vocabulary), "term")
     counts = staged(found.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-counts")
-    placed = runs.select("item", "words", "start", F.size("phrase").alias("size"), F.posexplode("phrase").alias("at", "term"))
-    ranked = placed.join(broadcast_if_small(counts), "term").groupBy("item", "words", "start", "size").agg(
-        F.sort_array(F.collect_list(F.struct("n", (F.col("start") + F.col("at")).alias("at"), "term"))).alias("terms")
+    starts = F.sequence(F.greatest(F.col("at") - words + 1, F.lit(0)), F.least(F.col("at"), F.greatest(F.col("size") - words, F.lit(0))))
+    ranked = placed.join(broadcast_if_small(counts), "term").withColumn("start", F.explode(starts)).groupBy("item", "body", "start", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "at", "term"))).alias("terms")
     )
     first, second = F.element_at("terms", 1), F.element_at("terms", F.least(F.size("terms"), F.lit(2)))
-    return ranked.where((F.size("terms") > 1) | (F.col("size") == 1)).select(
-        "item", first["term"].alias("term"), first["at"].alias("at"), second["term"].alias("other"), (second["at"] - first["at"]).alias("ahead")
+    return ranked.where((F.size("terms") > 1) | (F.least("size", F.lit(words)) == 1)).select(
+        "item", "body", first["term"].alias("term"), first["at"].alias("at"), second["term"].alias("other"), (second["at"] - first["at"]).alias("ahead")
     ).distinct()
 
 
@@ -70,7 +71,7 @@ def store_postings(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def aligned(postings: DataFrame, pairs: DataFrame, slack: int) -> DataFrame:
-    """Rows (text key, item, shift, off): where an item would start in a text for its rare terms to meet.
+    """Rows (text key, item, body, shift, off): where an item would start in a text for its rare terms to meet.
 
     ``off`` is how far the second term is from its place.  Position cells as
     wide as the slack keep a term that fills a text from meeting itself everywhere.
@@ -78,13 +79,13 @@ def aligned(postings: DataFrame, pairs: DataFrame, slack: int) -> DataFrame:
     """
     cell = 2 * slack + 1
     first = postings.join(broadcast_if_small(pairs), "term").select(
-        *KEY, "item", (F.col("position") - F.col("at")).alias("shift"), F.col("other").alias("term"),
+        *KEY, "item", "body", (F.col("position") - F.col("at")).alias("shift"), F.col("other").alias("term"),
         F.col("position").alias("origin"), (F.col("position") + F.col("ahead")).alias("due"),
     )
     cells = F.array_distinct(F.array(F.floor((F.col("due") - slack) / cell), F.floor((F.col("due") + slack) / cell)))
     second = postings.withColumn("cell", F.floor(F.col("position") / cell))
     met = first.withColumn("cell", F.explode(cells)).join(second, [*KEY, "term", "cell"]).where("position <> origin or due = origin")
-    return met.withColumn("off", F.abs(F.col("position") - F.col("due"))).where(F.col("off") <= slack).groupBy(*KEY, "item", "shift").agg(F.min("off").alias("off"))
+    return met.withColumn("off", F.abs(F.col("position") - F.col("due"))).where(F.col("off") <= slack).groupBy(*KEY, "item", "body", "shift").agg(F.min("off").alias("off"))
 
 
 def matched_texts(docs: DataFrame, benchmark: DataFrame, words: int = PHRASE_WORDS, slack: int = SLACK) -> DataFrame:
@@ -94,20 +95,19 @@ def matched_texts(docs: DataFrame, benchmark: DataFrame, words: int = PHRASE_WOR
     ``items`` lists the items with such a phrase and ``near_items`` those with a
     proximity match only.
     """
-    runs = staged(phrases(benchmark, words), "benchmark-phrases")
-    pairs = staged(rarest_pairs(runs, docs), "rarest-pairs")
+    items = staged(benchmark_items(benchmark), "benchmark-items")
+    pairs = staged(rarest_pairs(items, docs, words), "rarest-pairs")
     rare = staged(pairs.select("term").union(pairs.select("other")).distinct(), "rare-terms")
     places = staged(aligned(store_postings(docs, rare), pairs, slack), "aligned")
     exact = places.where("off = 0")
     keyed = docs.select("text", *_text_key(F.col("text")))
     texts = keyed.join(broadcast_if_small(staged(exact.select(*KEY).distinct(), "matched-keys")), KEY, "left_semi")
     texts = staged(texts.groupBy(*KEY).agg(F.any_value("text").alias("text")).select(*KEY, terms(F.col("text")).alias("text_words")), "matched-texts")
-    items = broadcast_if_small(staged(runs.select("item", "words").distinct(), "benchmark-items"))
     same = "transform(sequence(0, size(words) - 1), i -> if(coalesce(get(text_words, shift + i) = get(words, i), false), '1', '0'))"
-    compared = exact.join(items, "item").join(texts, KEY).selectExpr(
-        *KEY, "item", "shift", f"least(size(words), {words}) as run", "size(words) as size", f"array_join({same}, '') as same"
+    compared = exact.join(broadcast_if_small(items), ["item", "body"]).join(texts, KEY).selectExpr(
+        *KEY, "item", "shift", f"least(size(words), {words}) as run", "size(words) as size", f"binary(array_join({same}, '')) as same"
     )
-    starts = compared.selectExpr("*", "explode(filter(sequence(0, size - run), k -> substring(same, k + 1, run) = repeat('1', run))) as start")
+    starts = compared.selectExpr("*", "explode(filter(sequence(0, size - run), k -> substring(same, k + 1, run) = binary(repeat('1', run)))) as start")
     hits = starts.selectExpr(*KEY, "item", "shift + start as first", "run").distinct()
     hits = staged(hits, "phrase-hits")
     covered = hits.selectExpr(*KEY, "explode(sequence(first, first + run - 1)) as position").distinct().groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_hit"))
