@@ -33,25 +33,30 @@ def url_keys(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.concat(domains, paths))).otherwise(F.array().cast("array<string>"))
 
 
-def _entry_key(entry: str) -> str:
-    """SQL: a list entry as url_keys writes it: the host in lower case, the path as it is."""
-    host = f"substring_index({entry}, '/', 1)"
-    return f"concat(lower({host}), substr({entry}, length({host}) + 1))"
+def _entry_key(entry: str) -> Column:
+    """A list entry as url_keys writes it: host in lower case and folders, without scheme, user, port, query and final slash."""
+    url = F.concat(F.lit("x://"), F.regexp_replace(F.trim(entry), "^([A-Za-z][A-Za-z0-9+.-]*:)?//", ""))
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, URL, 1)), r"^\*?\.|\.$", "")
+    folders = F.filter(F.split(F.regexp_extract(url, URL, 2), "/"), lambda s: s != "")
+    return F.array_join(F.concat(F.array(host), folders), "/")
 
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """Rows (list, verdict, entry, valid_from, valid_to) from dated changes.
 
     ``changes`` has list, verdict (``block`` or ``allow``), entry, change
-    (``add`` or ``remove``) and changed_at.  An entry is valid from the moment
-    it is added to the next removal, and without end if none follows.  At equal
-    times an addition wins; repeated changes count once; changes without an
-    entry or a time are void.
+    (``add`` or ``remove``) and changed_at.  An entry is a host, which covers the
+    hosts below it too (``*.`` before it says the same), or a host with folders;
+    it may be written as a URL.  It is valid from the moment it is added to the
+    next removal, and without end if none follows; adding it again meanwhile
+    changes nothing.  At equal times an addition wins; changes without an entry
+    or a time are void.
     """
-    dated = changes.where("entry is not null and changed_at is not null")
-    states = dated.groupBy("list", "verdict", F.expr(_entry_key("entry")).alias("entry"), "changed_at").agg(F.max(F.col("change") == "add").alias("active"))
-    later = Window.partitionBy("list", "verdict", "entry").orderBy("changed_at")
-    return states.withColumn("valid_to", F.lead("changed_at").over(later)).where("active").select(
+    dated = changes.where("changed_at is not null").withColumn("entry", _entry_key("entry")).where("entry <> '' and entry not like '/%'")
+    states = dated.groupBy("list", "verdict", "entry", "changed_at").agg(F.max(F.col("change") == "add").alias("active"))
+    log = Window.partitionBy("list", "verdict", "entry").orderBy("changed_at")
+    turns = states.withColumn("before", F.lag("active", 1, False).over(log)).where("active <> before")
+    return turns.withColumn("valid_to", F.lead("changed_at").over(log)).where("active").select(
         "list", "verdict", "entry", F.col("changed_at").alias("valid_from"), "valid_to"
     )
 
