@@ -1,10 +1,10 @@
 """Personal data replaced by keyed surrogates of the same kind and form.
 
-Emails, phone and card numbers, IP addresses, secrets and titled names are found
-with one regular expression, and the names then wherever else their text has them
-capitalised.  Each gets a surrogate derived from a secret key and
-its own canonical form, so that every mention of an entity, however it is
-written, gets the same one.  Surrogates that clash with each other or with an
+Emails, phone, card, bank account and social security numbers, IP addresses,
+secrets and titled names are found with one regular expression, and the names then
+wherever else their text has them capitalised.  Each gets a surrogate derived from
+a secret key and its own canonical form, so that every mention of an entity,
+however it is written, gets the same one.  Surrogates that clash with each other or with an
 entity of the corpus are drawn again, so that different entities stay different.
 """
 
@@ -21,14 +21,17 @@ MALE_TITLES = "Mr|Herr|Monsieur|Señor|Sr|Signor|Господин"
 
 # Repeated groups are bounded: Java's matcher recurses for each repetition.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){1,8}"
-SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\p{L}\d])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])"
 CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
+ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}(?=(?:[A-Z ]{0,5}\d){10})\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])"
+SOCIAL = r"(?<![\p{L}\d.-])\d{3}-\d{2}-\d{4}(?![\p{L}\d]|[.-]\d)"
+LONG_ADDRESS = r"(?<![\p{L}\d:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\p{L}\d:])"
 # O'Brien and Meier-Schulz are whole names; the endings of Smith's and Smith'll aren't part of them.
 NAME_WORD = r"\p{Lu}(?=\p{L}|['’]\p{L}{3})\p{L}*(?:['’]\p{L}{3,}|-\p{L}+){0,4}"
 NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
-PRIVATE = "|".join((EMAIL, SECRET, ADDRESS, PHONE, CARD, NAME))
+PRIVATE = "|".join((EMAIL, SECRET, ADDRESS, LONG_ADDRESS, ACCOUNT, SOCIAL, PHONE, CARD, NAME))
 
 # Letters that surrogate names are spelled with, by script.
 SPELLING = {"latin": ("bdfgklmnprstvz", "aeiou", "a", "n"), "cyrillic": ("бвгдзклмнпрст", "аеиоу", "а", "н")}
@@ -44,6 +47,8 @@ def parts(entity: str) -> str:
     gender = f"if({entity} rlike {_sql(f'^(?:{FEMALE_TITLES})[. ]')}, 'female', 'male')"
     kind = (
         f"case when {entity} like '%@%' then 'email' when {entity} rlike '^[0-9a-fA-F]{{32,}}$' then 'secret'"
+        f" when {entity} like '%:%' then 'long address' when {entity} rlike '^[A-Z]{{2}}[0-9]{{2}}' then 'account'"
+        f" when {entity} rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then 'social'"
         f" when {entity} rlike {_sql(r'^\d{1,3}([.]\d{1,3}){3}$')} then 'address'"
         f" when {entity} rlike {_sql(r'^[+(]|^\d{3}[.-]\d{3}[.-]\d{4}$')} then 'phone' else 'card' end"
     )
@@ -57,7 +62,8 @@ def parts(entity: str) -> str:
 
 def canonical(kind: str, word: str) -> str:
     """SQL: the form that all ways to write an entity share."""
-    return f"if({kind} in ('phone', 'card'), regexp_replace({word}, '[^0-9]', ''), {_lower(word)})"
+    digits = f"regexp_replace({word}, '[^0-9]', '')"
+    return f"case when {kind} in ('phone', 'card', 'social') then {digits} when {kind} = 'account' then replace({word}, ' ', '') else {_lower(word)} end"
 
 
 def _lower(word: str) -> str:
@@ -84,11 +90,10 @@ def mention_parts(mention: str, names: str) -> str:
     return f"if({untitled}, transform(split({mention}, ' '), w -> named_struct('kind', {kind}, 'word', w)), {parts(mention)})"
 
 
-def _spelled(script: str, kind: str, v: str) -> str:
+def _spelled(script: str, kind: str, v: str, attempt: str) -> str:
     consonants, vowels, female, male = SPELLING[script]
-    letters = ", ".join(
-        f"substr('{letters}', {v % str(i)} % {len(letters)} + 1, 1)" for i, letters in enumerate([consonants, vowels] * 3)
-    )
+    letter = lambda letters: f"substr('{letters}', {v % 'i'} % {len(letters)} + 1, 1)"
+    letters = f"array_join(transform(sequence(0, 5 + 2 * {attempt}), i -> if(i % 2 = 0, {letter(consonants)}, {letter(vowels)})), '')"
     return f"initcap(concat({letters}, case {kind} when 'female' then '{female}' when 'male' then '{male}' else '' end))"
 
 
@@ -96,15 +101,19 @@ def surrogate(kind: str, word: str, attempt: str, secret: str) -> str:
     """SQL: what replaces ``word``: letters, digits and hex digits change, form and separators stay.
 
     A number keeps its first digit, a card number whether its check digit is
-    right, an email its last domain label.
+    right, an email its last domain label, a bank account its country.  Later
+    attempts give longer names and emails, and every eighth a longer number, so
+    that there are always enough surrogates.
     """
     digest = f"sha2(concat_ws('|', {_sql(secret)}, {kind}, {canonical(kind, word)}, {attempt}), 512)"
     v = "cast(conv(substr(h, 2 * ((%s) %% 64) + 1, 2), 16, 10) as int)"
-    at = r"length(regexp_replace(left({w}, i - 1), '[^\\p{L}\\p{N}]', ''))".replace("{w}", word)
+    plain, word = word, "w"
+    at = r"length(regexp_replace(left(w, i - 1), '[^\\p{L}\\p{N}]', ''))"
     drawn = v % at
     letter = lambda first, n: f"chr({ord(first)} + {drawn} % {n})"
     changed = (
-        f"case when {kind} = 'secret' then substr('0123456789abcdef', {drawn} % 16 + 1, 1)"
+        f"case when {kind} = 'long address' then if(substr({word}, i, 1) = ':', ':', substr('0123456789abcdef', {drawn} % 16 + 1, 1))"
+        f" when {kind} = 'account' and i <= 2 then substr({word}, i, 1)"
         f" when {kind} = 'email' and i > length({word}) - length(substring_index({word}, '.', -1)) then substr({word}, i, 1)"
         f" when substr({word}, i, 1) rlike '[0-9]' then if({kind} in ('phone', 'card') and {at} = 0, substr({word}, i, 1), cast({drawn} % 10 as string))"
         f" when substr({word}, i, 1) rlike {_sql(r'\p{Lu}')} then {letter('A', 26)} when substr({word}, i, 1) rlike {_sql(r'\p{L}')} then {letter('a', 26)}"
@@ -112,16 +121,21 @@ def surrogate(kind: str, word: str, attempt: str, secret: str) -> str:
     )
     spelled = f"array_join(transform(sequence(1, length({word})), i -> {changed}), '')"
     address = "concat_ws('.', " + ", ".join(f"1 + {v % i} % 254" for i in range(4)) + ")"
-    names = f"if({word} rlike {_sql(r'\p{IsCyrillic}')}, {_spelled('cyrillic', kind, v)}, {_spelled('latin', kind, v)})"
+    names = f"if({word} rlike {_sql(r'\p{IsCyrillic}')}, {_spelled('cyrillic', kind, v, attempt)}, {_spelled('latin', kind, v, attempt)})"
     digits = "regexp_replace({}, '[^0-9]', '')".format
-    fits = f"filter(sequence(0, 9), d -> luhn_check(concat({digits('left(b, length(b) - 1)')}, d)) = luhn_check({digits(word)}))"
+    fits = f"filter(sequence(0, 9), d -> luhn_check(concat({digits('left(b, length(b) - 1)')}, d)) = luhn_check({digits(plain)}))"
     card = f"transform(array({spelled}), b -> concat(left(b, length(b) - 1), get({fits}, {v % 63} % size({fits}))))[0]"
+    hexed = f"left(repeat(h, length({word}) div 128 + 1), length({word}))"
     made = (
         f"case {kind} when 'title' then {word} when 'address' then {address} when 'card' then {card}"
-        f" when 'secret' then if({word} = upper({word}), upper({spelled}), {spelled})"
-        f" when 'email' then {spelled} when 'phone' then {spelled} else {names} end"
+        f" when 'secret' then if({word} = upper({word}), upper({hexed}), {hexed})"
+        f" when 'female' then {names} when 'male' then {names} when 'surname' then {names} else {spelled} end"
+    )
+    longer = (
+        f"case when {kind} = 'email' then concat(repeat('a', {attempt}), {plain})"
+        f" when {kind} in ('phone', 'card', 'social', 'account') then concat({plain}, repeat('0', {attempt} div 8)) else {plain} end"
     )
-    return f"transform(array({digest}), h -> {made})[0]"
+    return f"transform(array({longer}), w -> transform(array({digest}), h -> {made})[0])[0]"
 
 
 def settle_clashes(entities: DataFrame, secret: str) -> DataFrame:
@@ -148,9 +162,10 @@ def settle_clashes(entities: DataFrame, secret: str) -> DataFrame:
 def replace_private(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``n_replaced``, the number of mentions replaced.
 
-    A name that follows a title is replaced wherever its text has it capitalised.  All other characters of a text stay as they are.  NULL stays NULL; equal
-    texts change alike, and so do all mentions of an entity under the same
-    ``secret``.  A column of ``docs`` called n_replaced is replaced.
+    A name that follows a title is replaced wherever its text has it
+    capitalised.  All other characters of a text stay as they are.  NULL stays
+    NULL; equal texts change alike, and so do all mentions of an entity under the
+    same ``secret``.  A column of ``docs`` called n_replaced is replaced.
     """
     kept = docs.drop("n_replaced")
     found = F.regexp_extract_all("text", F.lit(PRIVATE), F.lit(0))
