@@ -1,7 +1,7 @@
 """Toxicity scores from a chain of linear classifiers.
 
 Categories are predicted one after the other.  Each has its own logistic
-regression over words and word beginnings, and also sees the probabilities of
+regression over words and parts of words, and also sees the probabilities of
 the categories before it.  In training those come from models that didn't see
 the row (out-of-fold), so later categories learn from probabilities like the
 ones they get for new texts.
@@ -29,21 +29,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRAINING_ROWS = 8_000
 FOLDS = 4
 # Features a category's model uses: those that tell most about it in training.
+# With three or six times as many, held-out recall stays the same.
 CHOSEN = 300
 FEATURE_SPACE = 1 << 20
 # Lengths of word beginnings, which inflected and compound words share.
 BEGINNINGS = (3, 4, 5, 6)
 WORDS = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese don't put spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]+")
 MEMORY = 500_000
 # Probability from which a text counts as toxic.
 TOXIC = 0.3
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features of one lower-case word: itself and its beginnings."""
+    """Hashed features of one lower-case word: itself, its beginnings and, in scripts without spaces, its short pieces."""
     from xxhash import xxh32_intdigest
 
     names = [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
+    if not word.isascii():
+        names += {run[i : i + n] for run in UNSPACED.findall(word) for n in (1, 2, 3) for i in range(len(run) - n + 1)}
     return [xxh32_intdigest(n) % FEATURE_SPACE for n in names]
 
 
