@@ -25,9 +25,10 @@ SECRET = r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{L}\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 PHONE = r"(?<![\p{L}\d])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-])"
 CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
-ACCOUNT = r"(?<![\p{L}\d])[A-Z]{2}(?=(?:[A-Z ]{0,5}\d){10})\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])"
-SOCIAL = r"(?<![\p{L}\d.-])\d{3}-\d{2}-\d{4}(?![\p{L}\d]|[.-]\d)"
-LONG_ADDRESS = r"(?<![\p{L}\d:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\p{L}\d:])"
+# A look at the next characters first is cheaper than one at those before.
+ACCOUNT = r"(?=[A-Z]{2}\d)(?<![\p{L}\d])[A-Z]{2}(?=(?:[A-Z ]{0,5}\d){10})\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?![\p{L}\d])"
+SOCIAL = r"(?=\d{3}-)(?<![\p{L}\d.-])\d{3}-\d{2}-\d{4}(?![\p{L}\d]|[.-]\d)"
+LONG_ADDRESS = r"(?=[0-9a-fA-F]{1,4}:)(?<![\p{L}\d:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\p{L}\d:])"
 # O'Brien and Meier-Schulz are whole names; the endings of Smith's and Smith'll aren't part of them.
 NAME_WORD = r"\p{Lu}(?=\p{L}|['’]\p{L}{3})\p{L}*(?:['’]\p{L}{3,}|-\p{L}+){0,4}"
 NAME = rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? {NAME_WORD}(?: {NAME_WORD})?"
