@@ -3,17 +3,20 @@
 Fingerprints that differ in at most d of 64 bits agree up to d // segments bits
 in one of their segments.  Each segment has a table of its values; fingerprints
 look up the small Hamming ball around their own value there, and the matches'
-whole distances decide.  Linked fingerprints form groups.
+whole distances decide.  Linked fingerprints form groups.  Where very many share
+a value, as texts from one template do, they are linked through common points
+between them instead of pair by pair.
 """
 
 from __future__ import annotations
 
 import sys
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.components import connected_components
@@ -62,8 +65,21 @@ def with_fingerprints(docs: DataFrame, name: str, shingle_words: int = SHINGLE_W
     return docs.withColumn(name, simhash("text"))
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS) -> DataFrame:
-    """Pairs (u, v) of the distinct fingerprints in column ``print`` at most ``max_bits`` apart."""
+def _masks(part: int, width: int, bits: int) -> list[tuple[int, int, int, int]]:
+    """Rows (part, mask, bits, outside): the masks of at most ``bits`` bits outside a segment, and all bits outside it."""
+    free = [1 << b for b in range(64) if b // width != part]
+    sums = [(sum(c), n) for n in range(bits + 1) for c in combinations(free, n)]
+    return [tuple(int.from_bytes(v.to_bytes(8, "big"), "big", signed=True) for v in (part, mask, n, sum(free))) for mask, n in sums]
+
+
+def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, crowd: int | None = None) -> DataFrame:
+    """Links (u, v) of the distinct fingerprints in column ``print`` at most ``max_bits`` apart.
+
+    All such pairs are links, except around a segment value that more than
+    ``crowd`` fingerprints share (as many as there are masks in a ball, if not
+    given).  There the number of links grows with the fingerprints, not with
+    their pairs, and a chain of links joins every pair.
+    """
     width, radius = 64 // segments, max_bits // segments
     if 64 % segments or radius > 1:
         raise ValueError("segments must divide 64 and leave at most one differing bit to one of them")
@@ -71,9 +87,25 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS, segments: int
     table = prints.selectExpr("print", f"inline(array({parts}))")
     # Of two values one bit apart, the one that lacks the bit finds the other.
     ball = f"concat(array(value), transform(filter(sequence(0, {width - 1}), b -> (shiftright(value, b) & 1L) = 0), b -> value | shiftleft(1L, b)))"
-    probes = table.selectExpr("print as u", "part", f"explode({ball if radius else 'array(value)'}) as value")
-    matches = probes.join(table.withColumnRenamed("print", "v"), ["part", "value"])
-    return matches.where(f"u <> v and bit_count(u ^ v) <= {max_bits}").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    probes = table.selectExpr("print as u", "part", "value as own", f"explode({ball if radius else 'array(value)'}) as found").withColumnRenamed("found", "value")
+
+    # Two fingerprints that share a value are near if a point lies within
+    # ``core`` bits of one and ``reach`` bits of the other.
+    core, reach = max_bits // 2, max_bits - max_bits // 2
+    masks = [row for part in range(segments) for row in _masks(part, width, reach)]
+    shared = table.groupBy("part", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > (crowd or len(masks) // segments))
+    crowds = staged(shared.select("part", "value"), "crowded-values")
+
+    matches = probes.join(table.join(crowds, ["part", "value"], "left_anti").withColumnRenamed("print", "v"), ["part", "value"])
+    pairs = matches.where(f"u <> v and bit_count(u ^ v) <= {max_bits}").select("u", "v")
+    # All fingerprints around a point link to one within its core.  Only so many
+    # values are that near to a point, however many rows there are.
+    around = probes.join(crowds, ["part", "value"], "left_semi").withColumn("apart", (F.col("own") != F.col("value")).cast("int"))
+    points = around.join(F.broadcast(prints.sparkSession.createDataFrame(masks, "part int, mask long, bits int, outside long")), "part")
+    points = points.where(F.col("bits") + F.col("apart") <= reach).selectExpr("part", "value", "(u ^ mask) & outside as point", "u", f"if(apart = 0 and bits <= {core}, u, null) as hub")
+    hubs = points.withColumn("v", F.min("hub").over(Window.partitionBy("part", "value", "point")))
+    links = pairs.union(hubs.where("u <> v").select("u", "v"))
+    return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
 def _unsigned_hex(column: str) -> F.Column:
