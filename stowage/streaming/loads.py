@@ -77,6 +77,12 @@ def ordered_typed_rows(text_lines: DataFrame):
     return handle
 
 
+# A bucket is about one data file, and its partitions stay few enough for a catalog.
+ROWS_A_BUCKET = 1_000_000
+MOST_BUCKETS = 10_000
+BUCKETS_PROPERTY = "stowage.buckets"
+
+
 class LatestWinsState:
     """Streaming latest-wins upsert state, kept in hash buckets of the key.
 
@@ -90,10 +96,13 @@ class LatestWinsState:
     read, and drops only those that were older still.  A batch that stops
     anywhere is simply applied again.  NULL-key rows are inserted as they are,
     in a partition of their own batch.
+
+    Unless given, the number of buckets follows from the stored rows when the
+    tables are created, and stays with them.
     """
 
     def __init__(self, spark: SparkSession, base: DataFrame, key: str, change_log: str, state_table: str,
-                 result_table: str, base_table: str, columns=FEED_FIELDS, buckets: int = 64):
+                 result_table: str, base_table: str, columns=FEED_FIELDS, buckets: int | None = None):
         self.spark, self.base, self.key = spark, base, key
         self.change_log, self.state_table, self.result_table = change_log, state_table, result_table
         self.base_table, self.columns, self.buckets = base_table, list(columns), buckets
@@ -112,9 +121,20 @@ class LatestWinsState:
             fields.append(T.StructField(c, T.StructType(inner)))
         return T.StructType(fields + [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())])
 
+    def _settled_buckets(self) -> int:
+        """The number of buckets kept with the state table, chosen on first use."""
+        kept = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.state_table}").collect()}
+        if BUCKETS_PROPERTY in kept:
+            return int(kept[BUCKETS_PROPERTY])
+        number = self.buckets or min(max(self.base.count() // ROWS_A_BUCKET, 1), MOST_BUCKETS)
+        self.spark.sql(f"ALTER TABLE {self.state_table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{number}')")
+        return number
+
     def ensure(self) -> None:
         if not table_exists(self.spark, self.state_table):
             create_table(self.spark, self.state_table, self._state_schema(), [BATCH, BUCKET])
+        # Settled before any row is filed under a bucket, so a restart finds the same number.
+        self.buckets = self._settled_buckets()
         if not table_exists(self.spark, self.base_table):
             stored = self.base.withColumn(BUCKET, F.when(F.col(self.key).isNull(), F.lit(-1)).otherwise(self._bucket()))
             create_from(stored, self.base_table, [BUCKET])

@@ -127,6 +127,9 @@ def test_a_stopped_stream_batch_is_applied_again(spark, monkeypatch):
         spark, base, "id", log, ws.table("state"), ws.table("result"), ws.table("base"), ["id", "name", "note"], buckets=2
     )
     state.ensure()
+    restarted = streamed.LatestWinsState(spark, base, "id", log, ws.table("state"), ws.table("result"), ws.table("base"), ["id", "name", "note"])
+    restarted.ensure()
+    assert restarted.buckets == 2
     write = streamed.overwrite_partitions
     for batch in range(3):
         for table in (state.state_table, state.result_table):  # stop before either write, then once more from the start
