@@ -38,6 +38,10 @@ LISTING_SCHEMA = struct_of(
     "file_date date, landed_at timestamp"
 )
 
+# Every batch searches the line tables for its files and commits two tables.
+MOST_BATCHES = 6
+
+
 def path_key(listing: DataFrame) -> DataFrame:
     """A file missing from the listing (NULL path) counts as its own path."""
     return listing.withColumn(
@@ -53,6 +57,9 @@ class LandingStream:
     (listing rows) and returns the rows to append to ``output_table``;
     ``output_schema`` is the handler's row schema.  ``after_batch(batch_id)``
     runs once the batch's rows and ledger entries are committed.
+
+    A batch takes ``files_per_trigger`` listing files, or more if there are so
+    many that a start would otherwise need over ``MOST_BATCHES`` batches.
     """
 
     spark: SparkSession
@@ -95,12 +102,16 @@ class LandingStream:
         finally:
             batch.unpersist()
 
+    def files_a_batch(self) -> int:
+        landed = len(self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing_dir).inputFiles())
+        return max(self.files_per_trigger, -(-landed // MOST_BATCHES))
+
     def start(self) -> StreamingQuery:
         """Process every listing file available now, in micro-batches, then stop."""
         self._ensure_tables()
         listings = (
             self.spark.readStream.schema(LISTING_SCHEMA)
-            .option("maxFilesPerTrigger", self.files_per_trigger)
+            .option("maxFilesPerTrigger", self.files_a_batch())
             .parquet(self.listing_dir)
         )
         return (
