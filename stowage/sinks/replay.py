@@ -1,24 +1,29 @@
 """Backfill: apply change files one at a time, in business order, resumably.
 
-Each file's change rows are committed on their own, as one partition of a
-change log keyed by file, before the next file is applied; the table after
+The change rows of all pending files are stored first.  Each file is then
+committed on its own, as one partition of a change log keyed by file, before
+the next file is applied; the table after
 a file is the stored rows merged with the log so far (per key and column the
 latest non-NULL value wins).  A stopped backfill resumes at the first file
-with no committed partition, also if older files have landed since, and
-committing a file again replaces it, so no file is applied twice.  The audit after each step is derived from the log with
-aggregates and running sums, and the final table is materialized once.
+with no committed partition, also if older files have landed since, and a
+commit is a single catalog update, so no file is applied twice or in part.  The
+audit after each step is derived from the log with aggregates and running sums,
+and the final table is materialized once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage.operators.columns import conform
 from stowage.operators.merge import merge_latest
 from stowage.operators.ordering import running_sums
-from stowage.sinks.tables import create_table, overwrite_partitions, table_exists
+from stowage.session import work_root
+from stowage.sinks.tables import DEFAULT_FORMAT, _sql_text, create_table, partition_spec_sql, table_exists
 
 STEP = "step"
 # The log's partition column: the file whose rows a partition holds.
@@ -29,18 +34,32 @@ def committed_files(spark: SparkSession, log_table: str) -> set[int]:
     return {int(r.partition.split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {log_table}").collect()}
 
 
-def commit_files(
-    spark: SparkSession, changes: DataFrame, steps: DataFrame, log_table: str, files_per_commit: int = 1
-) -> None:
-    """Commit each pending file's change rows as a log partition, in step order."""
+def overwrite_partitions(path: str | None, log_table: str, file_id: int, spark: SparkSession) -> None:
+    """Commit one file: its partition of the log takes the rows stored at ``path`` (None: no rows) in one catalog update."""
+    place = f" LOCATION '{_sql_text(path)}'" if path else ""
+    spark.sql(f"ALTER TABLE {log_table} ADD IF NOT EXISTS PARTITION ({partition_spec_sql({APPLIED: file_id})}){place}")
+
+
+def commit_files(spark: SparkSession, changes: DataFrame, steps: DataFrame, log_table: str) -> None:
+    """Commit each pending file's change rows as a log partition, in step order.
+
+    One job stores the rows of all pending files, each file's in a folder of its
+    own; the files are then committed one by one.
+    """
     changes = changes.withColumn(APPLIED, F.col("file_id"))
     if not table_exists(spark, log_table):
         create_table(spark, log_table, changes.schema, [APPLIED])
     done = committed_files(spark, log_table)
     pending = [r.file_id for r in steps.select(STEP, "file_id").orderBy(STEP).collect() if r.file_id not in done]
-    for i in range(0, len(pending), files_per_commit):
-        batch = changes.where(F.col("file_id").isin(pending[i : i + files_per_commit]))
-        overwrite_partitions(batch, log_table, balance=files_per_commit > 1)
+    if not pending:
+        return
+    stored = f"{work_root(spark)}/stowage/replayed_{uuid.uuid4().hex}"
+    applied = spark.createDataFrame([(f,) for f in done], f"{APPLIED} bigint")
+    rows = conform(changes, spark.table(log_table).schema).join(F.broadcast(applied), APPLIED, "left_anti")
+    rows.hint("rebalance", APPLIED).write.format(DEFAULT_FORMAT).partitionBy(APPLIED).save(stored)
+    filled = {r[APPLIED] for r in changes.select(APPLIED).distinct().collect()}
+    for f in pending:
+        overwrite_partitions(f"{stored}/{APPLIED}={f}" if f in filled else None, log_table, file_id=f, spark=spark)
 
 
 def replay_audit(base: DataFrame, log: DataFrame, steps: DataFrame, key: str) -> DataFrame:

@@ -173,3 +173,15 @@ def test_a_backfill_goes_on_after_an_older_file_landed(spark):
     log = spark.table(ws.table("log"))
     assert_same_rows(log.select("file_id", "id").collect(), changes.collect())
     assert_same_rows(replay.replay_audit(base, log, late, "id").collect(), [(1, 1, 1, 1), (2, 2, 2, 2), (3, 3, 3, 3), (4, 4, 4, 4)])
+
+
+def test_a_backfill_needs_no_job_for_each_file(spark):
+    ws = Workspace(spark, "backfill")
+    changes = spark.range(1, 41).select(F.col("id").alias("file_id"), "id")
+    steps = spark.range(1, 42).select(F.col("id").alias("step"), F.col("id").alias("file_id"))  # the last file has no rows
+    spark.sparkContext.setJobGroup("commits", "commits of 41 files")
+    replay.commit_files(spark, changes, steps, ws.table("log"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("commits")) < 20
+    assert replay.committed_files(spark, ws.table("log")) == set(range(1, 42))
+    assert_same_rows(spark.table(ws.table("log")).select("file_id", "id").collect(), changes.collect())
