@@ -264,3 +264,21 @@ def test_column_rules_equal_a_search_of_all_sets(spark, tables_dir):
     assert sorted(rules) == sorted(expected)
     broken = dependencies.breaking_rows(table, [r[:2] for r in rules]).groupBy("determinant", "dependent").count().collect()
     assert sorted(map(tuple, broken)) == sorted((",".join(names[c] for c in x), names[a], n) for x, a, n, _ in rules if n)
+
+
+def test_sets_are_counted_where_their_rows_lie(spark):
+    """Counts within the tasks that hold a column's equal values are those of grouping all rows for each set."""
+    from stowage.operators import dependencies
+
+    # Made up: two columns of many values (one with NULLs and repeats), and two of common ones.
+    table = spark.range(3000).selectExpr("id div 2 as a", "nullif(id % 700, 0) as b", "id % 3 as c", "double(id % 2) as d")
+    cells = table.select(dependencies._cells(table).alias("cells"))
+    homes = dependencies._homes(cells, 3000)
+    assert homes == [0, 1]
+    rules = [((0,), 1), ((0,), 3), ((1,), 2), ((1, 2), 0), ((0, 1), 2), ((1, 2, 3), 0)]
+    counts = dependencies._counts_where_dealt(dependencies._dealt(cells, homes, 3000), dependencies._by_home(rules, homes))
+    grouped = dependencies._counts(cells, sorted({tuple(sorted((*x, a))) for x, a in rules}))
+    assert counts == {rule: grouped[rule] for rule in rules}
+    # Where no column of a set deals out the rows, some exceptions are found, never too many.
+    (low,) = dependencies._counts_where_dealt(dependencies._dealt(cells, homes, 3000), dependencies._by_home([((2,), 0)], homes, homes[:1])).values()
+    assert 0 < low[0] <= dependencies._counts(cells, [(0, 2)])[(2,), 0][0]
