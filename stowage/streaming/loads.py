@@ -77,8 +77,8 @@ def ordered_typed_rows(text_lines: DataFrame):
     return handle
 
 
-# A bucket is about one data file, and its partitions stay few enough for a catalog.
-ROWS_A_BUCKET = 1_000_000
+# A task writes a bucket, so buckets are small enough to keep many tasks busy and few enough for a catalog.
+ROWS_A_BUCKET = 25_000
 MOST_BUCKETS = 10_000
 BUCKETS_PROPERTY = "stowage.buckets"
 
@@ -130,6 +130,10 @@ class LatestWinsState:
         self.spark.sql(f"ALTER TABLE {self.state_table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{number}')")
         return number
 
+    def _write_buckets(self, rows: DataFrame, table: str) -> None:
+        """Replace the buckets that receive rows, each written by a task of its own."""
+        overwrite_partitions(rows.repartitionById(self.buckets, F.col(BUCKET)), table, balance=False)
+
     def ensure(self) -> None:
         if not table_exists(self.spark, self.state_table):
             create_table(self.spark, self.state_table, self._state_schema(), [BATCH, BUCKET])
@@ -166,7 +170,7 @@ class LatestWinsState:
                 .groupBy(BUCKET, self.key)
                 .agg(*[F.max(c).alias(c) for c in cols])
             )
-            overwrite_partitions(state.withColumn(BATCH, F.lit(batch_id).cast("long")), self.state_table)
+            self._write_buckets(state.withColumn(BATCH, F.lit(batch_id).cast("long")), self.state_table)
             drop_partitions(self.spark, self.state_table, [{BATCH: at, BUCKET: b} for b, v in versions.items() for at in v[1:]])
             current = self.spark.table(self.state_table).where(in_touched & (F.col(BATCH) == batch_id))
             latest = current.select(self.key, BUCKET, *[F.col(c).getField("_v").alias(c) for c in cols])
@@ -178,7 +182,7 @@ class LatestWinsState:
             )
             inserted = latest.join(stored.select(self.key), self.key, "left_anti")
             inserted = conform(inserted, self.base.schema).withColumn(BUCKET, self._bucket())
-            overwrite_partitions(updated.unionByName(inserted), self.result_table)
+            self._write_buckets(updated.unionByName(inserted), self.result_table)
         null_keys = conform(rows.where(F.col(self.key).isNull()), self.base.schema).withColumn(
             BUCKET, F.lit(-2 - batch_id)
         )

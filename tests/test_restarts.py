@@ -146,6 +146,21 @@ def test_a_stopped_stream_batch_is_applied_again(spark, monkeypatch):
     assert_same_rows(state.result().select("id", "name", "note").collect(), [(1, "late", "n"), (2, "b", "y"), (3, "new", "m"), (None, "loose", None)])
 
 
+def test_many_tasks_write_the_streamed_upsert(spark):
+    ws = Workspace(spark, "many_buckets")
+    base = spark.range(100_000).selectExpr("id", "'old' as name")
+    order = ", ".join(f"cast(null as {t.simpleString()}) as {n}" for n, t in streamed._order_types())
+    log = ws.table("log")
+    spark.range(50_000, 150_000).selectExpr("id", "'new' as name", *order.split(", "), "0L as _batch").write.format("orc").saveAsTable(log)
+    state = streamed.LatestWinsState(spark, base, "id", log, ws.table("state"), ws.table("result"), ws.table("base"), ["id", "name"])
+    state.ensure()
+    state.apply(0)
+    assert state.buckets == 4
+    for table in (state.state_table, state.result_table):
+        assert len(spark.table(table).inputFiles()) == 4
+    assert {(r.name, r["count"]) for r in state.result().groupBy("name").count().collect()} == {("old", 50_000), ("new", 100_000)}
+
+
 def test_an_updating_run_stamps_the_rows_it_touches(spark, small_dir, monkeypatch):
     run_id, job = first_runs(spark, small_dir)[True]
     stamped = dataclasses.replace(job, partition=(), stamps=(("load_day", "D{yyyyMMdd}"), ("origin", "core")))
